@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtrail.functions.periods import Period
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
-from adtrail.plans import attribution, inbox
+from adtrail.plans import attribution, coverage, dashboard, inbox, value
 from adtrail.sources.tables import load_tables, read_table
 
 DEFAULT_SINCE = dt.date(2026, 1, 1)
@@ -84,3 +84,66 @@ def attribute_orders(spark: SparkSession, root: str) -> DataFrame:
 def match_orders_any_key(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return order_ops.match_orders_any_key(t.ad_referrals, t.contacts, t.shop_orders)
+
+
+def daily_coverage(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+    t = load_tables(spark, root)
+    return coverage.daily_coverage(t.chat_messages, t.ad_referrals, tz)
+
+
+def coverage_inbound_only(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+    t = load_tables(spark, root)
+    return coverage.daily_coverage(t.chat_messages, t.ad_referrals, tz, inbound_only=True)
+
+
+def overall_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return coverage.overall_coverage(t.chat_messages, t.ad_referrals)
+
+
+def contacts_by_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.contacts_by_last_touch(read_table(spark, root, "ad_referrals"))
+
+
+def attributed_contact_details(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return coverage.attributed_contact_details(t.ad_referrals, t.chat_messages)
+
+
+def lifetime_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return coverage.lifetime_attribution(t.ad_referrals, t.contacts, t.shop_orders, t.ad_spend)
+
+
+def capture_fidelity(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return coverage.capture_fidelity(t.chat_messages, t.ad_referrals, t.ad_spend)
+
+
+def customer_value(spark: SparkSession, root: str) -> DataFrame:
+    return value.customer_value(read_table(spark, root, "shop_orders"))
+
+
+def top_customers(spark: SparkSession, root: str, limit: int = 500) -> DataFrame:
+    t = load_tables(spark, root)
+    return value.top_customers(t.shop_orders, t.contacts, t.ad_referrals, limit)
+
+
+def clv_by_first_ad(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return value.clv_by_first_ad(t.shop_orders, t.contacts, t.ad_referrals)
+
+
+def daily_kpis(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+    t = load_tables(spark, root)
+    return dashboard.daily_kpis(t.chat_messages, t.ad_referrals, tz)
+
+
+def demand_topics(spark: SparkSession, root: str, keywords=None, since=None, until=None) -> DataFrame:
+    period = Period.of(since, until) if since and until else None
+    return dashboard.demand_topics(spark, read_table(spark, root, "chat_messages"), keywords, period)
+
+
+def recent_conversations(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    t = load_tables(spark, root)
+    return dashboard.recent_conversations(t.chat_messages, t.ad_referrals, n)
