@@ -18,6 +18,8 @@ from adtrail.functions.periods import Period
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
 from adtrail.plans import attribution, coverage, dashboard, inbox, value
+from adtrail.functions import phones
+from adtrail.sources import history, insights, links, orders, webhooks
 from adtrail.sources.tables import load_tables, read_table
 
 DEFAULT_SINCE = dt.date(2026, 1, 1)
@@ -147,3 +149,69 @@ def demand_topics(spark: SparkSession, root: str, keywords=None, since=None, unt
 def recent_conversations(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     t = load_tables(spark, root)
     return dashboard.recent_conversations(t.chat_messages, t.ad_referrals, n)
+
+
+# Feed readers: each returns the accepted rows; rejects are available from the
+# library functions they wrap.
+
+def webhook_events(spark: SparkSession, root: str) -> DataFrame:
+    return webhooks.webhook_events(read_table(spark, root, "webhook_log"))[0]
+
+
+def extract_referrals(spark: SparkSession, root: str) -> DataFrame:
+    return webhooks.extract_referrals(read_table(spark, root, "webhook_log"))[0]
+
+
+def extract_messages(spark: SparkSession, root: str) -> DataFrame:
+    return webhooks.extract_messages(read_table(spark, root, "webhook_log"))[0]
+
+
+def order_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_payloads(read_table(spark, root, "order_feed"))[0]
+
+
+def normalize_orders(spark: SparkSession, root: str) -> DataFrame:
+    items, _ = orders.order_payloads(read_table(spark, root, "order_feed"))
+    return orders.normalize_orders(items)[0]
+
+
+def identity_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.identity_links(read_table(spark, root, "link_feed"))[0]
+
+
+def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
+    return links.normalize_link_phones(read_table(spark, root, "link_feed"))
+
+
+def detect_phones(spark: SparkSession, root: str) -> DataFrame:
+    return phones.detect_phones(read_table(spark, root, "chat_messages"))
+
+
+def insight_rows(spark: SparkSession, root: str) -> DataFrame:
+    return insights.insight_rows(read_table(spark, root, "insight_pages"))[0].drop("received_at")
+
+
+def normalize_insights(spark: SparkSession, root: str) -> DataFrame:
+    raw, _ = insights.insight_rows(read_table(spark, root, "insight_pages"))
+    return insights.normalize_insights(raw)[0].drop("received_at")
+
+
+def extract_action_counts(spark: SparkSession, root: str, action_type: str = insights.MESSAGING_ACTION) -> DataFrame:
+    raw, _ = insights.insight_rows(read_table(spark, root, "insight_pages"))
+    return insights.extract_action_counts(raw, action_type)
+
+
+def conversation_threads(spark: SparkSession, root: str) -> DataFrame:
+    return history.conversation_threads(read_table(spark, root, "history_pages"))[0]
+
+
+def thread_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return history.thread_contacts(read_table(spark, root, "history_pages"))
+
+
+def thread_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return history.thread_summaries(read_table(spark, root, "history_pages"))
+
+
+def thread_messages(spark: SparkSession, root: str) -> DataFrame:
+    return history.thread_messages(read_table(spark, root, "history_pages"))
