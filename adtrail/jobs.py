@@ -13,11 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtrail.functions.periods import Period
+from adtrail.operators import conversation_ids, identity, merges
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
-from adtrail.plans import attribution, coverage, dashboard, inbox, value
+from adtrail.plans import attribution, coverage, dashboard, inbox, ingest, value
 from adtrail.functions import phones
 from adtrail.sources import history, insights, links, orders, webhooks
 from adtrail.sources.tables import load_tables, read_table
@@ -215,3 +217,105 @@ def thread_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 def thread_messages(spark: SparkSession, root: str) -> DataFrame:
     return history.thread_messages(read_table(spark, root, "history_pages"))
+
+
+# Merges of the landed feeds into the stored tables. Each returns the merged
+# table as a lazy DataFrame; plans.pipelines writes them.
+
+def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def register_contacts(spark: SparkSession, root: str) -> DataFrame:
+    clicks, msgs, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
+    threads, _, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
+    sightings = ingest.click_sightings(clicks).unionByName(ingest.message_sightings(msgs)).unionByName(
+        ingest.thread_sightings(threads)
+    )
+    return merges.register_contacts(read_table(spark, root, "contacts"), sightings)
+
+
+def insert_messages(spark: SparkSession, root: str) -> DataFrame:
+    _, msgs, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
+    _, thread_msgs, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
+    candidates = ingest.live_candidates(msgs).unionByName(ingest.history_candidates(thread_msgs))
+    return merges.insert_messages(read_table(spark, root, "chat_messages"), candidates)[0]
+
+
+def append_referrals(spark: SparkSession, root: str) -> DataFrame:
+    clicks, _, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
+    return merges.append_referrals(spark, read_table(spark, root, "ad_referrals"), ingest.new_clicks(clicks))
+
+
+def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
+    items, _ = ingest.shape_orders(_feed(spark, root, "order_feed"))
+    return merges.upsert_orders(read_table(spark, root, "shop_orders"), items)
+
+
+def upsert_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = ingest.shape_insights(_feed(spark, root, "insight_pages"))
+    return merges.upsert_ad_spend(read_table(spark, root, "ad_spend"), rows)
+
+
+def upsert_threads(spark: SparkSession, root: str) -> DataFrame:
+    threads, _, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
+    return merges.upsert_threads(read_table(spark, root, "threads"), ingest.landed_threads(threads))
+
+
+def apply_links(spark: SparkSession, root: str) -> DataFrame:
+    accepted, _ = links.identity_links(_feed(spark, root, "link_feed"))
+    return identity.apply_links(read_table(spark, root, "contacts"), accepted)
+
+
+def fill_phones_from_chat(spark: SparkSession, root: str) -> DataFrame:
+    _, msgs, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
+    return identity.fill_phones_from_chat(read_table(spark, root, "contacts"), msgs)
+
+
+def fill_phones_from_orders(spark: SparkSession, root: str) -> DataFrame:
+    items, _ = ingest.shape_orders(_feed(spark, root, "order_feed"))
+    return identity.fill_phones_from_orders(read_table(spark, root, "contacts"), items)
+
+
+def backfill_phones(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return identity.backfill_phones(t.contacts, t.chat_messages)[0]
+
+
+def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
+    clicks, msgs, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
+    threads, _, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
+    items, _ = ingest.shape_orders(_feed(spark, root, "order_feed"))
+    accepted, _ = links.identity_links(_feed(spark, root, "link_feed"))
+    sightings = (
+        clicks.select("psid", "arrival").unionByName(msgs.select("psid", "arrival"))
+        .unionByName(threads.filter(F.col("psid").isNotNull()).select("psid", "arrival"))
+    )
+    return identity.resolve_identity(
+        read_table(spark, root, "contacts"), sightings, accepted,
+        identity.chat_phone_evidence(msgs), identity.order_phone_evidence(items),
+    )
+
+
+def latest_message_time(spark: SparkSession, root: str):
+    """The newest sent_at in the stored messages: the default as-of time of the repair jobs."""
+    return read_table(spark, root, "chat_messages").agg(F.max("sent_at")).first()[0]
+
+
+def pending_contacts(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
+    as_of = as_of or latest_message_time(spark, root)
+    return conversation_ids.pending_contacts(read_table(spark, root, "chat_messages"), as_of, days)
+
+
+def repair_conversation_ids(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
+    as_of = as_of or latest_message_time(spark, root)
+    return conversation_ids.repair_conversation_ids(
+        read_table(spark, root, "chat_messages"), read_table(spark, root, "conv_lookup"), as_of, days
+    )
+
+
+def conversation_id_audit(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
+    as_of = as_of or latest_message_time(spark, root)
+    return conversation_ids.conversation_id_audit(
+        read_table(spark, root, "chat_messages"), read_table(spark, root, "conv_lookup"), as_of, days
+    )
