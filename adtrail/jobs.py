@@ -4,8 +4,9 @@
 `<name>.parquet`. Report jobs return a lazy DataFrame; jobs that write take
 their output folder from spark.checkpoint.dir (see adtrail.session).
 
-The default report period is the business half-year 2026-01-01..2026-06-30
-in Asia/Ho_Chi_Minh; pass since/until to report any other period.
+The default report period is the last business month, 2026-06-01..2026-06-30,
+in Asia/Ho_Chi_Minh (first-contact times still use all history); pass since/until
+to report any other period.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from adtrail.functions.periods import Period
 from adtrail.operators import conversation_ids, identity, merges
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
-from adtrail.plans import attribution, coverage, dashboard, inbox, ingest, value
+from adtrail.plans import attribution, coverage, dashboard, inbox, ingest, pipelines, value
+from adtrail.session import new_workspace
+from adtrail.sources import exports, tables
 from adtrail.functions import phones
 from adtrail.sources import history, insights, links, orders, webhooks
 from adtrail.sources.tables import load_tables, read_table
 
-DEFAULT_SINCE = dt.date(2026, 1, 1)
+DEFAULT_SINCE = dt.date(2026, 6, 1)
 DEFAULT_UNTIL = dt.date(2026, 6, 30)
 
 
@@ -319,3 +322,71 @@ def conversation_id_audit(spark: SparkSession, root: str, as_of=None, days: int
     return conversation_ids.conversation_id_audit(
         read_table(spark, root, "chat_messages"), read_table(spark, root, "conv_lookup"), as_of, days
     )
+
+
+# Jobs that write. Without an explicit target they write to a fresh folder
+# below spark.checkpoint.dir (see adtrail.session.new_workspace).
+
+def backfill_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return pipelines.backfill_history(spark, root, target or new_workspace(spark, "backfill_history"))
+
+
+def latest_sync_day(spark: SparkSession, root: str):
+    """The day of the newest landed insight page: the default as-of day of a spend restatement."""
+    return read_table(spark, root, "insight_pages").agg(F.max(F.to_date("received_at"))).first()[0]
+
+
+def sync_ad_spend(spark: SparkSession, root: str, since=None, until=None, as_of=None,
+                  target: str | None = None) -> DataFrame:
+    if as_of is None and (since is None or until is None):
+        as_of = latest_sync_day(spark, root)
+    return pipelines.sync_ad_spend(
+        spark, root, target or new_workspace(spark, "sync_ad_spend"), since, until, as_of
+    )
+
+
+def raw_to_roas(spark: SparkSession, root: str, since=None, until=None, target: str | None = None) -> DataFrame:
+    return pipelines.raw_to_roas(spark, root, target or new_workspace(spark, "raw_to_roas"), _period(since, until))
+
+
+def init_tables(spark: SparkSession, root: str) -> DataFrame:
+    return tables.init_tables(spark, root)
+
+
+def evolve_ad_spend(spark: SparkSession, root: str, migrated_at=None, target: str | None = None) -> DataFrame:
+    return pipelines.persist_evolved_ad_spend(
+        spark, root, target or new_workspace(spark, "evolve_ad_spend"), migrated_at
+    )
+
+
+def archive_payloads(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    path = path or f"{new_workspace(spark, 'archive_payloads')}/archive"
+    return pipelines.archive_payloads(spark, read_table(spark, root, "webhook_log"), path)
+
+
+def export_attribution(spark: SparkSession, root: str, since=None, until=None, folder: str | None = None) -> DataFrame:
+    period = _period(since, until)
+    doc = exports.attribution_document(
+        attribution.attribution_report(load_tables(spark, root), period), period.since, period.until, period.tz
+    )
+    exports.write_document(doc, folder or new_workspace(spark, "export_attribution"))
+    return doc
+
+
+def export_metrics(spark: SparkSession, root: str, since=None, until=None, folder: str | None = None) -> DataFrame:
+    period = _period(since, until)
+    t = load_tables(spark, root)
+    doc = exports.metrics_document(
+        inbox.inbox_metrics(t.chat_messages, t.ad_referrals, period),
+        inbox.conversations_by_ad(t.chat_messages, t.ad_referrals, period),
+        period.since, period.until, period.tz,
+    )
+    exports.write_document(doc, folder or new_workspace(spark, "export_metrics"))
+    return doc
+
+
+def export_clv(spark: SparkSession, root: str, limit: int = 500, folder: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    doc = exports.clv_document(value.top_customers(t.shop_orders, t.contacts, t.ad_referrals, limit))
+    exports.write_document(doc, folder or new_workspace(spark, "export_clv"))
+    return doc

@@ -1,13 +1,13 @@
--- Inbox headline for local dates 2026-01-01..2026-06-30 (Asia/Ho_Chi_Minh).
+-- Inbox headline for local dates 2026-06-01..2026-06-30 (Asia/Ho_Chi_Minh).
 WITH fi AS (
   SELECT psid, MIN(sent_at) AS first_in FROM chat_messages WHERE direction = 'in' GROUP BY psid
 ), new AS (
   SELECT psid FROM fi
-  WHERE CAST(timezone('Asia/Ho_Chi_Minh', first_in) AS DATE) BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+  WHERE CAST(timezone('Asia/Ho_Chi_Minh', first_in) AS DATE) BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
 ), total AS (
   SELECT COUNT(DISTINCT psid) AS n FROM chat_messages
   WHERE direction = 'in'
-    AND CAST(timezone('Asia/Ho_Chi_Minh', sent_at) AS DATE) BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+    AND CAST(timezone('Asia/Ho_Chi_Minh', sent_at) AS DATE) BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'
 )
 SELECT CAST(total.n AS BIGINT) AS total_conversations,
        CAST((SELECT COUNT(*) FROM new) AS BIGINT) AS new_contacts,

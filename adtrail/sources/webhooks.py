@@ -63,9 +63,7 @@ def _nested_map(m, key):
 
 
 def _chosen_referral():
-    direct = F.col("ev.referral")
-    in_message = _nested_map(F.col("ev.message"), "referral")
-    in_postback = _nested_map(F.col("ev.postback"), "referral")
+    direct, in_message, in_postback = F.col("r_direct"), F.col("r_message"), F.col("r_postback")
     return (
         F.when(non_empty_map(direct), direct)
         .when(non_empty_map(in_message), in_message)
@@ -90,7 +88,14 @@ def extract_referrals(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _referrals(full: DataFrame, bad: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    chosen = full.select("*", _chosen_referral().alias("r"))
+    # Each candidate referral is parsed once, in its own projection, before choosing.
+    staged = full.select(
+        "*",
+        F.col("ev.referral").alias("r_direct"),
+        _nested_map(F.col("ev.message"), "referral").alias("r_message"),
+        _nested_map(F.col("ev.postback"), "referral").alias("r_postback"),
+    )
+    chosen = staged.select("*", _chosen_referral().alias("r"))
     clicks = chosen.filter(non_blank(F.col("r").getItem("ad_id")) | non_blank(F.col("r").getItem("ref")))
     out = clicks.select(
         "seq", "entry_pos", "event_pos", "psid", "page_id",
