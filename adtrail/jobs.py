@@ -390,3 +390,44 @@ def export_clv(spark: SparkSession, root: str, limit: int = 500, folder: str | N
     doc = exports.clv_document(value.top_customers(t.shop_orders, t.contacts, t.ad_referrals, limit))
     exports.write_document(doc, folder or new_workspace(spark, "export_clv"))
     return doc
+
+
+# Streams. Each runs to the end of what has landed in `root` (availableNow),
+# keeps its fact logs and checkpoint under `out` (default: a fresh folder below
+# spark.checkpoint.dir; pass the same `out` again to continue a stream), and
+# returns the table it maintains.
+
+def stream_webhooks(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    from adtrail.streaming import webhooks as streams
+
+    return streams.stream_webhooks(spark, root, root, out or new_workspace(spark, "stream_webhooks"),
+                                   max_files=max_files)
+
+
+def stream_unique_messages(spark: SparkSession, root: str, out: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    from adtrail.streaming import webhooks as streams
+
+    return streams.stream_unique_messages(spark, root, out or new_workspace(spark, "stream_unique_messages"),
+                                          max_files=max_files)
+
+
+def stream_orders(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    from adtrail.streaming import orders as streams
+
+    return streams.stream_orders(spark, root, root, out or new_workspace(spark, "stream_orders"), max_files=max_files)
+
+
+def apply_identity_links(spark: SparkSession, root: str, out: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    from adtrail.streaming import identity as streams
+
+    return streams.apply_identity_links(spark, root, root, out or new_workspace(spark, "apply_identity_links"),
+                                        max_files=max_files)
+
+
+def stream_identity(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    from adtrail.streaming import identity as streams
+
+    return streams.stream_identity(spark, root, root, out or new_workspace(spark, "stream_identity"),
+                                   max_files=max_files)

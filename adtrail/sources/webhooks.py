@@ -21,8 +21,8 @@ EVENT_COLUMNS = [
 ]
 
 
-def _parsed_events(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    env = unique_envelopes(webhook_log).select(
+def _parsed_events(webhook_log: DataFrame, unique: bool = True) -> tuple[DataFrame, DataFrame]:
+    env = (unique_envelopes(webhook_log) if unique else webhook_log).select(
         "seq", "received_at", parse_object("body", schemas.WEBHOOK_PAYLOAD).alias("p")
     )
     bad = rejects(env.filter(~is_parsed("p")), FEED, "body is not a JSON object")
@@ -113,13 +113,15 @@ def _referrals(full: DataFrame, bad: DataFrame, keep: list[str]) -> tuple[DataFr
 MESSAGE_COLUMNS = ["seq", "entry_pos", "event_pos", "message_id", "psid", "direction", "body", "sent_at"]
 
 
-def extract_messages(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def extract_messages(webhook_log: DataFrame, unique: bool = True) -> tuple[DataFrame, DataFrame]:
     """Message rows of events with a non-empty message: (messages, rejects).
 
     Id is message.mid, else nomid_<psid>_<epoch seconds>; echoes are 'out'
-    and filed under the sender, which for an echo is the page.
+    and filed under the sender, which for an echo is the page. With
+    unique=False copies of an envelope are not folded (for first-wins
+    consumers, to which copies make no difference).
     """
-    return _messages(*_parsed_events(webhook_log), keep=MESSAGE_COLUMNS)
+    return _messages(*_parsed_events(webhook_log, unique), keep=MESSAGE_COLUMNS)
 
 
 def _messages(full: DataFrame, bad: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
