@@ -56,6 +56,19 @@ def spend_by_ad(spark: SparkSession, root: str, since=None, until=None) -> DataF
     return attribution.spend_by_ad(read_table(spark, root, "ad_spend"), period)
 
 
+def new_contacts_by_ad(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    t = load_tables(spark, root)
+    return inbox.new_contacts_by_ad(t.chat_messages, t.ad_referrals, _period(since, until))
+
+
+def revenue_by_ad(spark: SparkSession, root: str, since=None, until=None, count_once: bool = False) -> DataFrame:
+    return attribution.revenue_by_ad(load_tables(spark, root), _period(since, until), count_once)
+
+
+def active_ads(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    return attribution.active_ads(load_tables(spark, root), _period(since, until))
+
+
 def inbox_metrics(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
     t = load_tables(spark, root)
     return inbox.inbox_metrics(t.chat_messages, t.ad_referrals, _period(since, until))

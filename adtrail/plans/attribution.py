@@ -99,6 +99,24 @@ def order_credit_by_ad(
     )
 
 
+def revenue_by_ad(tables: Tables, period: Period, count_once: bool = False) -> DataFrame:
+    """Per last-touch ad (NULL kept): distinct orders placed in the period and their credited revenue."""
+    touches = last_touch(tables.ad_referrals).select("psid", "ad_id", "referred_at")
+    period_orders = tables.shop_orders.filter(period.contains("ordered_at")).select(
+        "order_id", "phone", "psid", "revenue"
+    )
+    return order_credit_by_ad(period_orders, tables.contacts, touches, count_once)
+
+
+def active_ads(tables: Tables, period: Period) -> DataFrame:
+    """Ad ids the period report covers: any with spend, conversations, new contacts or credited orders.
+
+    NULL stands for touches without an ad id; the report itself drops it.
+    """
+    report = _measures_by_ad(tables, period)
+    return report.select("ad_id").distinct()
+
+
 def _partial(df: DataFrame, **measures: Column) -> DataFrame:
     cols = [F.col("ad_id")]
     for name in MEASURES:
@@ -115,6 +133,22 @@ def attribution_report(tables: Tables, period: Period, count_once: bool = False)
     Missing measures are 0; roas is revenue / spend half-up to 2 places, NULL
     unless spend > 0. Sorted by revenue, highest first.
     """
+    merged = _measures_by_ad(tables, period, count_once).filter(F.col("ad_id").isNotNull())
+    report = merged.groupBy("ad_id").agg(
+        F.coalesce(F.sum("spend"), F.lit(0)).cast(schemas.MONEY_SUM).alias("spend"),
+        F.coalesce(F.sum("results_msg"), F.lit(0)).cast("bigint").alias("results_msg"),
+        F.coalesce(F.sum("conversations"), F.lit(0)).cast("bigint").alias("conversations"),
+        F.coalesce(F.sum("new_contacts"), F.lit(0)).cast("bigint").alias("new_contacts"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(schemas.MONEY_SUM).alias("revenue"),
+    )
+    return report.withColumn("roas", exact_ratio("revenue", "spend", 2)).orderBy(
+        F.desc("revenue")
+    )
+
+
+def _measures_by_ad(tables: Tables, period: Period, count_once: bool = False) -> DataFrame:
+    """The per-ad partial measures of the report (spend, inbox, order credit), unioned, NULL ad kept."""
     touches = last_touch(tables.ad_referrals).select("psid", "ad_id", "referred_at")
 
     spend = spend_by_ad(tables.ad_spend, period)
@@ -136,18 +170,7 @@ def attribution_report(tables: Tables, period: Period, count_once: bool = False)
         _partial(inbox, conversations=F.col("conversations"), new_contacts=F.col("new_contacts")),
         _partial(credit, orders=F.col("orders"), revenue=F.col("revenue")),
     ]
-    merged = reduce(DataFrame.unionByName, parts).filter(F.col("ad_id").isNotNull())
-    report = merged.groupBy("ad_id").agg(
-        F.coalesce(F.sum("spend"), F.lit(0)).cast(schemas.MONEY_SUM).alias("spend"),
-        F.coalesce(F.sum("results_msg"), F.lit(0)).cast("bigint").alias("results_msg"),
-        F.coalesce(F.sum("conversations"), F.lit(0)).cast("bigint").alias("conversations"),
-        F.coalesce(F.sum("new_contacts"), F.lit(0)).cast("bigint").alias("new_contacts"),
-        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(schemas.MONEY_SUM).alias("revenue"),
-    )
-    return report.withColumn("roas", exact_ratio("revenue", "spend", 2)).orderBy(
-        F.desc("revenue")
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def attribution_summary(report: DataFrame) -> DataFrame:
