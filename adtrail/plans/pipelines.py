@@ -5,9 +5,9 @@ Every job reads a source root and writes a target root with the same layout
 payloads, items and rows. Parsed feeds are written once under
 `<target>/_landed/` and read back, so each payload is parsed once however
 many tables it feeds, and a lost executor recomputes from files rather than
-from the raw JSON. Targets must differ from sources (a table is never
-overwritten while it is being read); the one exception, restating ad spend
-dates in place, first checkpoints the affected slice.
+from the raw JSON. A target must be a new folder: jobs never overwrite or
+delete existing files, so a source is never rewritten while it is read and
+a rerun cannot destroy an earlier result.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from adtrail.functions.periods import Period, as_date
 from adtrail.operators import identity, merges
 from adtrail.plans import ingest
 from adtrail.plans.attribution import attribution_report
-from adtrail.session import checkpoint_root
 
 from adtrail.sources.tables import load_tables, read_ad_spend, read_table, table_path, write_table
 
@@ -32,17 +31,17 @@ FEEDS = ("webhook_log", "history_pages", "order_feed", "insight_pages", "link_fe
 def _stage(spark: SparkSession, df: DataFrame, target: str, name: str) -> DataFrame:
     """Write an intermediate result under the target and read it back (cuts lineage, parses once)."""
     path = f"{target}/_landed/{name}.parquet"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def write_rejects(rejects: DataFrame, target: str) -> None:
-    rejects.write.mode("overwrite").parquet(table_path(target, "rejects"))
+    rejects.write.mode("append").parquet(table_path(target, "rejects"))
 
 
 def write_ad_spend(spend: DataFrame, target: str) -> None:
     """Write ad spend partitioned by date, so a restatement rewrites only its dates."""
-    spend.write.mode("overwrite").partitionBy("date").parquet(table_path(target, "ad_spend"))
+    spend.write.partitionBy("date").parquet(table_path(target, "ad_spend"))
 
 
 def backfill_history(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -89,24 +88,17 @@ def sync_ad_spend(spark: SparkSession, source: str, target: str, since=None, unt
 
     The stored table is first brought to its current columns. Per (ad, day)
     in the range the latest-arriving landed row wins; ads absent from the
-    pages and all other dates keep their rows. When target equals source,
-    only the restated dates are rewritten (dynamic partition overwrite).
+    pages and all other dates keep their rows. The table is written to the
+    new folder `target`, partitioned by date.
     """
+    if target.rstrip("/") == source.rstrip("/"):
+        raise ValueError("target must be a new folder, not the source")
     first, last = sync_window(as_of, since, until)
     rows, bad = ingest.shape_insights(read_table(spark, source, "insight_pages"))
     in_range = rows.filter(F.col("date").between(F.lit(first), F.lit(last)))
     stored = read_ad_spend(spark, source)
-    if target.rstrip("/") == source.rstrip("/"):
-        checkpoint_root(spark)
-        affected = in_range.select("date").distinct()
-        slice_now = merges.upsert_ad_spend(
-            stored.join(affected, "date", "left_semi"), in_range
-        ).checkpoint(eager=True)
-        slice_now.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date") \
-            .parquet(table_path(target, "ad_spend"))
-    else:
-        write_ad_spend(merges.upsert_ad_spend(stored, in_range), target)
-    bad.write.mode("append").parquet(table_path(target, "rejects"))
+    write_ad_spend(merges.upsert_ad_spend(stored, in_range), target)
+    write_rejects(bad, target)
     return read_ad_spend(spark, target)
 
 

@@ -14,7 +14,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -38,7 +37,6 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         "spark.sql.session.timeZone",
         "spark.sql.adaptive.enabled",
         "spark.sql.adaptive.skewJoin.enabled",
-        "spark.sql.sources.partitionOverwriteMode",
     ):
         spark.conf.set(key, RECOMMENDED_CONF[key])
 

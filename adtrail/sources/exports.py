@@ -19,8 +19,8 @@ def iso_time(col: str | Column) -> Column:
 
 
 def write_document(doc: DataFrame, folder: str) -> None:
-    """Write the `document` column of a one-row frame as one JSON text file in `folder`."""
-    doc.select("document").coalesce(1).write.mode("overwrite").text(folder)
+    """Write the `document` column of a one-row frame as one JSON text file in the new folder `folder`."""
+    doc.select("document").coalesce(1).write.text(folder)
 
 
 def _desc(field: str, tie: str | None = None):

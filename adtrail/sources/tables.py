@@ -79,8 +79,8 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Write a whole stored table (the target must differ from any path it was read from)."""
-    df.write.mode("overwrite").parquet(table_path(root, name))
+    """Write a whole stored table to `root`, which must not hold it yet (nothing is overwritten)."""
+    df.write.parquet(table_path(root, name))
 
 
 def init_tables(spark: SparkSession, root: str) -> DataFrame:
