@@ -1,5 +1,6 @@
 """The end-to-end pipeline writes exactly what the single merges give, and reports over it."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,8 @@ from adtrail import jobs
 from adtrail.functions.periods import Period
 from adtrail.plans import attribution, pipelines
 from adtrail.sources.tables import load_tables, read_table
-from tests.oracle import rows_of
+from tests import brute
+from tests.oracle import _norm, rows_of
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -55,3 +57,27 @@ def test_target_must_be_new(spark, merged):
     source, target, period, _ = merged
     with pytest.raises(Exception):
         pipelines.raw_to_roas(spark, source, target, period)
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sync_restates_only_its_dates(spark, data_dir, tmp_path, folder):
+    source = os.path.join(data_dir, folder)
+    pages = [r.asDict() for r in read_table(spark, source, "insight_pages").collect()]
+    landed, _ = brute.insights(pages)
+    days = sorted({r[3] for r in landed})
+    if not days:
+        pytest.skip("no landed insight rows")
+    since, until = days[len(days) // 3], days[len(days) // 3] + dt.timedelta(days=2)
+    got = jobs.sync_ad_spend(spark, source, since=since, until=until, target=str(tmp_path / "spend"))
+
+    cols = ["ad_id", "date", "spend", "impressions", "clicks", "reach", "results_msg", "ad_name"]
+    table = {(r.ad_id, r.date): tuple(r) for r in read_table(spark, source, "ad_spend").select(*cols).collect()}
+    for seq, pos, ad, day, *values in sorted(landed, key=lambda r: (r[0], r[1])):
+        if since <= day <= until:
+            table[(ad, day)] = (ad, day, *values)
+    assert _rows(got.select(*cols).collect()) == _rows(table.values())
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
