@@ -30,7 +30,12 @@ class Landed:
 
 
 def shape_webhooks(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    clicks, msgs, bad = webhooks.webhook_facts(webhook_log)
+    return shape_webhook_payloads(webhooks.parsed_payloads(webhook_log))
+
+
+def shape_webhook_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clicks, messages and rejects from already parsed payloads (see webhooks.parsed_payloads)."""
+    clicks, msgs, bad = webhooks.facts_of_events(*webhooks.events_of_payloads(payloads))
     clicks = clicks.withColumn("arrival", arrival("seq", "entry_pos", "event_pos", 0))
     msgs = msgs.withColumn("arrival", arrival("seq", "entry_pos", "event_pos", 1))
     return clicks, msgs, bad
@@ -103,9 +108,14 @@ def landed_threads(threads: DataFrame) -> DataFrame:
     )
 
 
-def read_landed(feeds: dict[str, DataFrame]) -> Landed:
-    """Shape every landed feed in `feeds` (webhook_log, history_pages, order_feed, insight_pages, link_feed)."""
-    clicks, live, bad_web = shape_webhooks(feeds["webhook_log"])
+def read_landed(feeds: dict[str, DataFrame], webhook_payloads: DataFrame | None = None) -> Landed:
+    """Shape every landed feed in `feeds` (webhook_log, history_pages, order_feed, insight_pages, link_feed).
+
+    `webhook_payloads` may give the webhook payloads already parsed (and
+    staged), so that clicks, messages and rejects do not each parse them again.
+    """
+    payloads = webhooks.parsed_payloads(feeds["webhook_log"]) if webhook_payloads is None else webhook_payloads
+    clicks, live, bad_web = shape_webhook_payloads(payloads)
     threads, thread_msgs, bad_hist = shape_history(feeds["history_pages"])
     items, bad_orders = shape_orders(feeds["order_feed"])
     rows, bad_insights = shape_insights(feeds["insight_pages"])

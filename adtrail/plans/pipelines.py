@@ -23,6 +23,7 @@ from adtrail.operators import identity, merges
 from adtrail.plans import ingest
 from adtrail.plans.attribution import attribution_report
 
+from adtrail.sources import webhooks
 from adtrail.sources.tables import load_tables, read_ad_spend, read_table, table_path, write_table
 
 FEEDS = ("webhook_log", "history_pages", "order_feed", "insight_pages", "link_feed")
@@ -112,7 +113,8 @@ def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -
     columns); threads: history merge. Rejects are quarantined.
     """
     feeds = {name: read_table(spark, source, name) for name in FEEDS}
-    landed = ingest.read_landed(feeds)
+    payloads = _stage(spark, webhooks.parsed_payloads(feeds["webhook_log"]), target, "webhook_payloads")
+    landed = ingest.read_landed(feeds, payloads)
     clicks = _stage(spark, landed.clicks, target, "clicks")
     live = _stage(spark, landed.live_messages, target, "live_messages")
     threads = _stage(spark, landed.threads.drop("t"), target, "threads")

@@ -22,9 +22,22 @@ EVENT_COLUMNS = [
 
 
 def _parsed_events(webhook_log: DataFrame, unique: bool = True) -> tuple[DataFrame, DataFrame]:
-    env = (unique_envelopes(webhook_log) if unique else webhook_log).select(
+    return events_of_payloads(parsed_payloads(webhook_log, unique))
+
+
+def parsed_payloads(webhook_log: DataFrame, unique: bool = True) -> DataFrame:
+    """seq, received_at and the payload parsed with its declared schema (`p`), one row per envelope.
+
+    Parsing is the expensive step; stage or cache this result when several
+    outputs are derived from it (see events_of_payloads).
+    """
+    return (unique_envelopes(webhook_log) if unique else webhook_log).select(
         "seq", "received_at", parse_object("body", schemas.WEBHOOK_PAYLOAD).alias("p")
     )
+
+
+def events_of_payloads(env: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per messaging event with its payload `ev`, and the bodies that are not JSON objects."""
     bad = rejects(env.filter(~is_parsed("p")), FEED, "body is not a JSON object")
     entries = env.filter(is_parsed("p")).select(
         "seq", "received_at",
@@ -146,10 +159,13 @@ def _messages(full: DataFrame, bad: DataFrame, keep: list[str]) -> tuple[DataFra
     return out.filter(F.col("psid").isNotNull()).select(*keep), bad.unionByName(no_sender)
 
 
-def webhook_facts(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Clicks and messages with envelope time and platform, parsed once: (clicks, messages, rejects)."""
-    full, bad = _parsed_events(webhook_log)
-
+def facts_of_events(full: DataFrame, bad: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clicks and messages with envelope time and platform from parsed events: (clicks, messages, rejects)."""
     clicks, bad_clicks = _referrals(full, bad, keep=[*REFERRAL_COLUMNS, "received_at", "platform"])
     msgs, bad_msgs = _messages(full, bad.limit(0), keep=[*MESSAGE_COLUMNS, "received_at", "platform", "page_id"])
     return clicks, msgs, bad_clicks.unionByName(bad_msgs)
+
+
+def webhook_facts(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clicks and messages with envelope time and platform: (clicks, messages, rejects)."""
+    return facts_of_events(*_parsed_events(webhook_log))
