@@ -101,12 +101,15 @@ def extract_referrals(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _referrals(full: DataFrame, bad: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    # Each candidate referral is parsed once, in its own projection, before choosing.
+    # Each candidate referral is parsed once, in a one-row generator (a lateral
+    # view) that the click filter below cannot be pushed beneath.
     staged = full.select(
         "*",
-        F.col("ev.referral").alias("r_direct"),
-        _nested_map(F.col("ev.message"), "referral").alias("r_message"),
-        _nested_map(F.col("ev.postback"), "referral").alias("r_postback"),
+        F.inline(F.array(F.struct(
+            F.col("ev.referral").alias("r_direct"),
+            _nested_map(F.col("ev.message"), "referral").alias("r_message"),
+            _nested_map(F.col("ev.postback"), "referral").alias("r_postback"),
+        ))),
     )
     chosen = staged.select("*", _chosen_referral().alias("r"))
     clicks = chosen.filter(non_blank(F.col("r").getItem("ad_id")) | non_blank(F.col("r").getItem("ref")))
