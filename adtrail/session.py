@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session clock (stored times are UTC instants),
-# adaptive execution for join strategy, partition coalescing and skew splitting.
+# adaptive execution for join strategy, partition coalescing and skew splitting,
+# and a RocksDB state store so unbounded stream state (every message id ever
+# seen) lives on local disk rather than in executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
