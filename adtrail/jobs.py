@@ -16,16 +16,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.functions import phones
 from adtrail.functions.periods import Period
 from adtrail.operators import conversation_ids, identity, merges
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
 from adtrail.plans import attribution, coverage, dashboard, inbox, ingest, pipelines, value
 from adtrail.session import new_workspace
-from adtrail.sources import exports, tables
-from adtrail.functions import phones
-from adtrail.sources import history, insights, links, orders, webhooks
+from adtrail.sources import exports, history, insights, links, orders, tables, webhooks
 from adtrail.sources.tables import load_tables, read_table
+from adtrail.streaming import identity as identity_streams
+from adtrail.streaming import orders as order_streams
+from adtrail.streaming import webhooks as webhook_streams
 
 DEFAULT_SINCE = dt.date(2026, 6, 1)
 DEFAULT_UNTIL = dt.date(2026, 6, 30)
@@ -411,36 +413,26 @@ def export_clv(spark: SparkSession, root: str, limit: int = 500, folder: str | N
 # returns the table it maintains.
 
 def stream_webhooks(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
-    from adtrail.streaming import webhooks as streams
-
-    return streams.stream_webhooks(spark, root, root, out or new_workspace(spark, "stream_webhooks"),
+    return webhook_streams.stream_webhooks(spark, root, root, out or new_workspace(spark, "stream_webhooks"),
                                    max_files=max_files)
 
 
 def stream_unique_messages(spark: SparkSession, root: str, out: str | None = None,
                            max_files: int | None = None) -> DataFrame:
-    from adtrail.streaming import webhooks as streams
-
-    return streams.stream_unique_messages(spark, root, out or new_workspace(spark, "stream_unique_messages"),
+    return webhook_streams.stream_unique_messages(spark, root, out or new_workspace(spark, "stream_unique_messages"),
                                           max_files=max_files)
 
 
 def stream_orders(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
-    from adtrail.streaming import orders as streams
-
-    return streams.stream_orders(spark, root, root, out or new_workspace(spark, "stream_orders"), max_files=max_files)
+    return order_streams.stream_orders(spark, root, root, out or new_workspace(spark, "stream_orders"), max_files=max_files)
 
 
 def apply_identity_links(spark: SparkSession, root: str, out: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    from adtrail.streaming import identity as streams
-
-    return streams.apply_identity_links(spark, root, root, out or new_workspace(spark, "apply_identity_links"),
+    return identity_streams.apply_identity_links(spark, root, root, out or new_workspace(spark, "apply_identity_links"),
                                         max_files=max_files)
 
 
 def stream_identity(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
-    from adtrail.streaming import identity as streams
-
-    return streams.stream_identity(spark, root, root, out or new_workspace(spark, "stream_identity"),
+    return identity_streams.stream_identity(spark, root, root, out or new_workspace(spark, "stream_identity"),
                                    max_files=max_files)

@@ -20,7 +20,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -96,7 +96,7 @@ def init_tables(spark: SparkSession, root: str) -> DataFrame:
     created = {}
     for name, schema in schemas.STORED_TABLES.items():
         path = table_path(root, name)
-        created[name] = not _exists(spark, path)
+        created[name] = not path_exists(spark, path)
         if created[name]:
             spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     tables = load_tables(spark, root)
