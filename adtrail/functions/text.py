@@ -1,20 +1,21 @@
 """Text normalisation for keyword matching.
 
-Spark has no Unicode normalisation function, so NFC folding runs as an
-Arrow-batched pandas UDF (one vectorised call per batch, no per-row Python
-round trips). Lower-casing uses Python's full Unicode case mapping in the same
-pass so that both sides of a comparison are folded identically.
+Spark SQL has no Unicode normalisation function, but Spark ships ICU4J, whose
+static Normalizer.compose(text, false) gives the NFC form; it is called through
+java_method, so folding stays on the JVM with no Python worker in the task.
+Lower-casing then uses Spark's lower, which agrees with Python's str.lower on
+full Unicode case mapping (final sigma, dotted capital I, titlecase digraphs).
+Keywords are folded on the driver with `fold`, the same rule in Python.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+
+NFC_CLASS = "com.ibm.icu.text.Normalizer"
 
 
 def fold(text: str) -> str:
@@ -22,10 +23,8 @@ def fold(text: str) -> str:
     return unicodedata.normalize("NFC", text).lower()
 
 
-@pandas_udf(StringType())
-def _fold_series(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).lower())
-
-
 def folded(col: str | Column) -> Column:
-    return _fold_series(F.col(col) if isinstance(col, str) else col)
+    """The column in NFC form, lower-cased; NULL stays NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    nfc = F.java_method(F.lit(NFC_CLASS), F.lit("compose"), c, F.lit(False))
+    return F.when(c.isNotNull(), F.lower(nfc))

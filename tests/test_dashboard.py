@@ -44,3 +44,13 @@ def test_daily_coverage_counts_echo_sender(spark):
     # 2026-06-01 UTC: u2, P1 (echo), u3 write; u2 and u3 have touches.
     assert (days["2026-06-01"].conversations, days["2026-06-01"].attributed) == (3, 2)
     assert str(days["2026-06-01"].coverage_pct) == "66.7"
+
+
+def test_folding_matches_python_on_odd_text(spark):
+    from adtrail.functions.text import fold, folded
+
+    # Made-up strings: decomposed accents and case mappings that differ from a per-letter rule.
+    cases = [unicodedata.normalize("NFD", "Giá BAO nhiêu"), "İstanbul", "ΟΔΟΣ ΣΑΣ.", "ẞ", "ＡＢＣ", "ǅ", "ﬁ", "", None]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    for row in df.select("t", folded("t").alias("f")).collect():
+        assert row.f == (None if row.t is None else fold(row.t)), repr(row.t)

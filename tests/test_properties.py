@@ -100,7 +100,7 @@ BATCH_JOBS = [
     "daily_coverage", "overall_coverage", "lifetime_attribution", "match_orders_any_key",
     "attribute_orders", "capture_fidelity", "customer_value", "top_customers", "clv_by_first_ad",
     "daily_kpis", "recent_conversations", "first_touch_by_phone", "insert_messages",
-    "register_contacts", "upsert_orders", "resolve_identity", "repair_conversation_ids",
+    "register_contacts", "upsert_orders", "resolve_identity", "repair_conversation_ids", "demand_topics",
 ]
 
 
