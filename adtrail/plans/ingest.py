@@ -42,7 +42,12 @@ def shape_webhook_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame, D
 
 
 def shape_history(history_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    threads, msgs, bad = history.history_facts(history_pages)
+    return shape_history_pages(history.parsed_pages(history_pages))
+
+
+def shape_history_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Threads, messages and rejects from already parsed pages (see history.parsed_pages)."""
+    threads, msgs, bad = history.facts_of_pages(pages)
     threads = threads.withColumn("arrival", arrival("seq", "thread_pos"))
     msgs = msgs.withColumn("arrival", arrival("seq", "thread_pos", "message_pos"))
     return threads, msgs, bad
@@ -108,15 +113,17 @@ def landed_threads(threads: DataFrame) -> DataFrame:
     )
 
 
-def read_landed(feeds: dict[str, DataFrame], webhook_payloads: DataFrame | None = None) -> Landed:
+def read_landed(feeds: dict[str, DataFrame], webhook_payloads: DataFrame | None = None,
+                history_pages: DataFrame | None = None) -> Landed:
     """Shape every landed feed in `feeds` (webhook_log, history_pages, order_feed, insight_pages, link_feed).
 
-    `webhook_payloads` may give the webhook payloads already parsed (and
-    staged), so that clicks, messages and rejects do not each parse them again.
+    `webhook_payloads` and `history_pages` may give those feeds already parsed
+    (and staged), so that the outputs derived from them do not each parse again.
     """
     payloads = webhooks.parsed_payloads(feeds["webhook_log"]) if webhook_payloads is None else webhook_payloads
     clicks, live, bad_web = shape_webhook_payloads(payloads)
-    threads, thread_msgs, bad_hist = shape_history(feeds["history_pages"])
+    pages = history.parsed_pages(feeds["history_pages"]) if history_pages is None else history_pages
+    threads, thread_msgs, bad_hist = shape_history_pages(pages)
     items, bad_orders = shape_orders(feeds["order_feed"])
     rows, bad_insights = shape_insights(feeds["insight_pages"])
     accepted_links, bad_links = links.identity_links(feeds["link_feed"])

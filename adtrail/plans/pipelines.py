@@ -23,7 +23,7 @@ from adtrail.operators import identity, merges
 from adtrail.plans import ingest
 from adtrail.plans.attribution import attribution_report
 
-from adtrail.sources import webhooks
+from adtrail.sources import history, webhooks
 from adtrail.sources.tables import load_tables, read_ad_spend, read_table, table_path, write_table
 
 FEEDS = ("webhook_log", "history_pages", "order_feed", "insight_pages", "link_feed")
@@ -54,7 +54,8 @@ def backfill_history(spark: SparkSession, source: str, target: str) -> DataFrame
     referral is made and no phone is detected. A rerun over the target gives
     the same tables.
     """
-    threads, thread_msgs, bad = ingest.shape_history(read_table(spark, source, "history_pages"))
+    pages = _stage(spark, history.parsed_pages(read_table(spark, source, "history_pages")), target, "history_pages")
+    threads, thread_msgs, bad = ingest.shape_history_pages(pages)
     threads = _stage(spark, threads.drop("t"), target, "threads")
     thread_msgs = _stage(spark, thread_msgs, target, "thread_messages")
     stored = load_tables(spark, source)
@@ -114,7 +115,8 @@ def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -
     """
     feeds = {name: read_table(spark, source, name) for name in FEEDS}
     payloads = _stage(spark, webhooks.parsed_payloads(feeds["webhook_log"]), target, "webhook_payloads")
-    landed = ingest.read_landed(feeds, payloads)
+    pages = _stage(spark, history.parsed_pages(feeds["history_pages"]), target, "history_pages")
+    landed = ingest.read_landed(feeds, payloads, pages)
     clicks = _stage(spark, landed.clicks, target, "clicks")
     live = _stage(spark, landed.live_messages, target, "live_messages")
     threads = _stage(spark, landed.threads.drop("t"), target, "threads")
