@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer, models
 
+from adtrail.llm.columns import others
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 REMEMBERED_FRAGMENTS = 400_000
 ROWS_AT_ONCE = 256
@@ -113,10 +115,14 @@ def _default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _with_columns(df: DataFrame, steps: list[tuple[str, StructField, Callable]]) -> DataFrame:
-    """`df` with one column per (source column, new field, function), made a few rows at a time."""
+def _with_columns(df: DataFrame, steps: list[tuple[str, StructField, Callable]], without: str | None = None) -> DataFrame:
+    """`df` with one column per (source column, new field, function), made a few rows at a time.
+
+    Column `without` may be a source but is not returned.
+    """
     names = [field.name for _, field, _ in steps]
-    df = df.select(*[f"`{c}`" for c in df.columns if c not in names])
+    df = df.select(*others(df, *names))
+    kept = [i for i, c in enumerate(df.columns) if c != without]
     places = {c: i for i, c in enumerate([*df.columns, *names])}
     kinds = {"binary": pa.binary(), "string": pa.string()}
 
@@ -128,12 +134,25 @@ def _with_columns(df: DataFrame, steps: list[tuple[str, StructField, Callable]])
                 for source, field, function in steps:
                     made = [function(x.as_py()) for x in columns[places[source]]]
                     columns.append(pa.array(made, kinds[field.dataType.simpleString()]))
-                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *names])
+                columns = [columns[i] for i in kept] + columns[len(part.columns) :]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    schema = StructType([*df.schema.fields, *[field for _, field, _ in steps]])
+    schema = StructType([df.schema.fields[i] for i in kept] + [field for _, field, _ in steps])
     return df.mapInArrow(mapped, schema)
 
 
+def _ids_step(path: str, text_column: str) -> tuple[str, StructField, Callable]:
+    return text_column, StructField("token_ids", BinaryType()), lambda text: encoder(path).encode(text)
+
+
+def _text_step(path: str) -> tuple[str, StructField, Callable]:
+    return "token_ids", StructField("decoded_text", StringType()), lambda ids: encoder(path).decode(ids)
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str | None = None, text_column: str = "text") -> DataFrame:
     """`docs` with token_ids (little-endian unsigned 32-bit integers) and n_tokens.
 
@@ -141,13 +160,15 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text_column: st
     these names are replaced. `vocabulary` is the tokenizer file's path, which
     every executor must have; it defaults to one in $TOKENIZER_DIR.
     """
-    path = vocabulary or _default_vocabulary()
-    ids = (text_column, StructField("token_ids", BinaryType()), lambda text: encoder(path).encode(text))
-    return _with_columns(docs, [ids]).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    return _counted(_with_columns(docs, [_ids_step(vocabulary or _default_vocabulary(), text_column)]))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """`encoded` with decoded_text, the tokenizer's text of token_ids; empty for no tokens or null."""
+    return _with_columns(encoded, [_text_step(vocabulary or _default_vocabulary())])
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str | None = None, text_column: str = "text") -> DataFrame:
+    """Both in one pass: `docs` with token_ids, decoded_text and n_tokens in place of the text."""
     path = vocabulary or _default_vocabulary()
-    text = ("token_ids", StructField("decoded_text", StringType()), lambda ids: encoder(path).decode(ids))
-    return _with_columns(encoded, [text])
+    return _counted(_with_columns(docs, [_ids_step(path, text_column), _text_step(path)], without=text_column))
