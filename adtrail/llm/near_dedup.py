@@ -4,9 +4,9 @@ A document's set holds its distinct runs of five words (with fewer words, the
 whole sequence). Two documents are linked when their sets' Jaccard similarity
 reaches the threshold, and documents that links connect form one group.
 
-Each set gets 128 MinHash samples. 32 bands of 4 samples propose pairs: at a
-similarity of 0.75 all bands miss a pair 5 times in a million. The samples are
-also folded into a parity bitmap, the odd sketch. The number of bits in which
+Each set gets 384 MinHash samples. 32 bands of 4 samples propose pairs: at a
+similarity of 0.75 all bands miss a pair 5 times in a million. All samples are
+folded into a parity bitmap, the odd sketch. The number of bits in which
 two sketches differ estimates the similarity, most precisely where it is high,
 so hopeless pairs go before any text is fetched.
 
@@ -33,11 +33,11 @@ from adtrail.llm.wordhash import mixed, window_hashes, word_hashes
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
-SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 512
-# Sketches differing in more bits than this estimate a similarity under 0.5, six
-# standard errors below the threshold.
-SKETCH_MOST_APART = int(SKETCH_BITS / 2 * (1 - np.exp(-2 * SAMPLES / SKETCH_BITS)))
+SAMPLES = 384
+SKETCH_BITS = 1024
+# Sketches differing in more bits than this estimate a similarity under 0.67, nearly
+# four standard errors below the threshold.
+SKETCH_MOST_APART = int(SKETCH_BITS / 2 * (1 - np.exp(-2 * 2 * SAMPLES * (1 - 0.67) / SKETCH_BITS)))
 
 _SALTS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -60,7 +60,7 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     """One bucket key per document and band from (documents, SAMPLES) MinHash values."""
     keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], len(samples), 0)
     for row in range(BAND_ROWS):
-        keys = mixed(keys * np.uint64(31) + samples[:, row::BAND_ROWS])
+        keys = mixed(keys * np.uint64(31) + samples[:, row : BANDS * BAND_ROWS : BAND_ROWS])
     return keys
 
 
