@@ -60,7 +60,7 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether it is kept, its host considered."""
     measured = staged(host_quality.measure(_documents(spark, root, "doc_id", "source", "text")).drop("text"), "document-quality")
-    judged = host_quality.with_verdicts(measured, host_quality.failing_hosts(measured))
+    judged = host_quality.with_verdicts(measured, staged(host_quality.failing_hosts(measured), "failing-hosts"))
     return judged.select("doc_id", *host_quality.MEASURES, "base_failed", "kept")
 
 
