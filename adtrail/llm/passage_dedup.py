@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from adtrail.llm.columns import col
+from adtrail.llm.staging import staged
 from adtrail.llm.wordhash import window_hashes, word_hashes
 
 WINDOW_WORDS = 50
@@ -83,6 +85,8 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _window_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def found(batch: pd.DataFrame) -> Iterator[tuple]:
         for doc, key, text, anchors in zip(batch["id"], batch["row_key"], batch["text"], batch["anchors"]):
+            if anchors is None:
+                continue
             words = word_hashes(text)
             at = np.flatnonzero(np.isin(window_anchors(words), np.asarray(anchors)))
             yield window_hashes(words, WINDOW_WORDS).view(np.int64)[at], doc, key, at.astype(np.int32)
@@ -108,16 +112,19 @@ def _without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """(id, row_key, starts): where the windows begin that a smaller id also has. Takes id, row_key, text."""
+    """(id, row_key, starts): where the windows begin that a smaller id also has.
+
+    Takes id, row_key and text, and any other columns. The documents are joined
+    with their anchors exactly as they are with the result later, all columns
+    and a left join, so that Spark shuffles the texts once for both.
+    """
     kind = texts.schema["id"].dataType.simpleString()
-    named = texts.where("id is not null")
-    anchors = named.mapInPandas(_anchor_rows, f"anchor long, id {kind}, row_key long")
+    named = texts.where("id is not null").select("id", "row_key", "text")
+    anchors = staged(named.mapInPandas(_anchor_rows, f"anchor long, id {kind}, row_key long"), "passage-anchors")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     hints = anchors.join(shared.select("anchor"), "anchor").groupBy("id", "row_key").agg(F.collect_set("anchor").alias("anchors"))
-    windows = (
-        named.join(hints, ["id", "row_key"])
-        .select("id", "row_key", "text", "anchors")
-        .mapInPandas(_window_rows, f"run long, id {kind}, row_key long, at int")
+    windows = texts.join(hints, ["id", "row_key"], "left").mapInPandas(
+        _window_rows, f"run long, id {kind}, row_key long, at int"
     )
     first = windows.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     return (
@@ -138,16 +145,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     and are not compared.
     """
     keep = [c for c in docs.columns if c not in _KEPT.names]
-    # Positional names, so that no column of the input can clash with a working column.
-    plain = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)])
-    source = {c: f"c{i}" for i, c in enumerate(keep)}
-    texts = plain.withColumns({
-        "id": F.col(source[id_column]),
-        "text": F.col(source[text_column]),
-    }).withColumn("row_key", F.xxhash64("text"))
-    found = repeated_windows(texts.select("id", "row_key", "text"))
+    # Working names of their own, so that no column of the input can clash with them.
+    names = {id_column: "id", text_column: "text"}
+    source = {c: names.get(c, f"column_{i}") for i, c in enumerate(keep)}
+    texts = docs.select(*[col(c).alias(name) for c, name in source.items()]).withColumn("row_key", F.xxhash64("text"))
     return (
-        texts.join(found, ["id", "row_key"], "left")
+        texts.join(repeated_windows(texts), ["id", "row_key"], "left")
         .withColumn("kept", _without("text", "starts"))
-        .select(*[F.col(c).alias(name) for name, c in source.items()], "kept.*")
+        .select(*[F.col(name).alias(c) for c, name in source.items()], "kept.*")
     )
