@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPORT_TZ = "Asia/Ho_Chi_Minh"
+EARLIEST, LATEST = dt.date(1900, 1, 1), dt.date(9999, 12, 30)
 
 
 def as_date(value: dt.date | str) -> dt.date:
@@ -32,6 +33,13 @@ class Period:
     until: dt.date
     tz: str = REPORT_TZ
 
+    @classmethod
+    def from_bounds(cls, since: dt.date | str | None, until: dt.date | str | None) -> "Period | None":
+        """The period between two bounds, either of which may be left open; None for no bound."""
+        if since is None and until is None:
+            return None
+        return cls.of(since or EARLIEST, until or LATEST)
+
     @classmethod
     def of(cls, since: dt.date | str, until: dt.date | str, tz: str = REPORT_TZ) -> "Period":
         return cls(as_date(since), as_date(until), tz)
@@ -58,6 +66,14 @@ class Period:
 def local_day(ts: str | Column, tz: str = "UTC") -> Column:
     """The calendar date of a UTC instant in time zone `tz`."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    if tz == "UTC":
-        return F.to_date(col)
-    return F.to_date(F.from_utc_timestamp(col, tz))
+    shifted = col if tz == "UTC" else F.from_utc_timestamp(col, tz)
+    # Days are counted from the epoch, since a cast to date would use the session's time zone.
+    return F.date_from_unix_date(F.floor(F.unix_seconds(shifted) / 86_400).cast("int"))
+
+
+def utc_time(text: Column) -> Column:
+    """An ISO-8601 text as an instant; without an offset it is in UTC whatever the session's time zone."""
+    full = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(text, F.lit("T00:00:00Z"))).when(
+        text.rlike(r"^\d{4}-\d{2}-\d{2}[T ][\d:.]+$"), F.concat(text, F.lit("Z"))
+    )
+    return F.coalesce(full, text).try_cast("timestamp")

@@ -6,7 +6,7 @@ their output folder from spark.checkpoint.dir (see adtrail.session).
 
 The default report period is the last business month, 2026-06-01..2026-06-30,
 in Asia/Ho_Chi_Minh (first-contact times still use all history); pass since/until
-to report any other period.
+to report any other period; one bound alone leaves the other side open.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ DEFAULT_UNTIL = dt.date(2026, 6, 30)
 
 
 def _period(since, until) -> Period:
-    return Period.of(since or DEFAULT_SINCE, until or DEFAULT_UNTIL)
+    return Period.from_bounds(since, until) or Period.of(DEFAULT_SINCE, DEFAULT_UNTIL)
 
 
 def attribution_report(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
@@ -54,7 +54,7 @@ def cost_per_acquisition(spark: SparkSession, root: str, since=None, until=None)
 
 
 def spend_by_ad(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
-    period = Period.of(since, until) if since and until else None
+    period = Period.from_bounds(since, until)
     return attribution.spend_by_ad(read_table(spark, root, "ad_spend"), period)
 
 
@@ -162,7 +162,7 @@ def daily_kpis(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
 
 
 def demand_topics(spark: SparkSession, root: str, keywords=None, since=None, until=None) -> DataFrame:
-    period = Period.of(since, until) if since and until else None
+    period = Period.from_bounds(since, until)
     return dashboard.demand_topics(spark, read_table(spark, root, "chat_messages"), keywords, period)
 
 
@@ -191,8 +191,7 @@ def order_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_orders(spark: SparkSession, root: str) -> DataFrame:
-    items, _ = orders.order_payloads(read_table(spark, root, "order_feed"))
-    return orders.normalize_orders(items)[0]
+    return orders.order_items(read_table(spark, root, "order_feed"))[0].drop("received_at")
 
 
 def identity_links(spark: SparkSession, root: str) -> DataFrame:
@@ -315,25 +314,20 @@ def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def latest_message_time(spark: SparkSession, root: str):
-    """The newest sent_at in the stored messages: the default as-of time of the repair jobs."""
-    return read_table(spark, root, "chat_messages").agg(F.max("sent_at")).first()[0]
-
-
 def pending_contacts(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
-    as_of = as_of or latest_message_time(spark, root)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     return conversation_ids.pending_contacts(read_table(spark, root, "chat_messages"), as_of, days)
 
 
 def repair_conversation_ids(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
-    as_of = as_of or latest_message_time(spark, root)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     return conversation_ids.repair_conversation_ids(
         read_table(spark, root, "chat_messages"), read_table(spark, root, "conv_lookup"), as_of, days
     )
 
 
 def conversation_id_audit(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
-    as_of = as_of or latest_message_time(spark, root)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     return conversation_ids.conversation_id_audit(
         read_table(spark, root, "chat_messages"), read_table(spark, root, "conv_lookup"), as_of, days
     )
@@ -346,15 +340,8 @@ def backfill_history(spark: SparkSession, root: str, target: str | None = None)
     return pipelines.backfill_history(spark, root, target or new_workspace(spark, "backfill_history"))
 
 
-def latest_sync_day(spark: SparkSession, root: str):
-    """The day of the newest landed insight page: the default as-of day of a spend restatement."""
-    return read_table(spark, root, "insight_pages").agg(F.max(F.to_date("received_at"))).first()[0]
-
-
 def sync_ad_spend(spark: SparkSession, root: str, since=None, until=None, as_of=None,
                   target: str | None = None) -> DataFrame:
-    if as_of is None and (since is None or until is None):
-        as_of = latest_sync_day(spark, root)
     return pipelines.sync_ad_spend(
         spark, root, target or new_workspace(spark, "sync_ad_spend"), since, until, as_of
     )

@@ -2,7 +2,7 @@
 WITH pending AS (
   SELECT DISTINCT psid FROM chat_messages
   WHERE conversation_id IS NULL
-    AND sent_at >= (SELECT MAX(sent_at) FROM chat_messages) - INTERVAL 7 DAY
+    AND sent_at >= now() - INTERVAL 7 DAY
 ), hit AS (
   SELECT DISTINCT ON (psid) psid, conversation_id AS hit FROM conv_lookup
   ORDER BY psid, page_rank, pos

@@ -1,4 +1,4 @@
--- Psids with an unfilled message sent in the 7 days up to the newest stored message.
+-- Psids with an unfilled message sent in the last 7 days.
 SELECT DISTINCT psid FROM chat_messages
 WHERE conversation_id IS NULL
-  AND sent_at >= (SELECT MAX(sent_at) FROM chat_messages) - INTERVAL 7 DAY
+  AND sent_at >= now() - INTERVAL 7 DAY

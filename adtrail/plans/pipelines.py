@@ -78,11 +78,13 @@ def _message_rejects(bad_msgs: DataFrame) -> DataFrame:
 
 
 def sync_window(as_of: dt.date | str | None = None, since=None, until=None) -> tuple[dt.date, dt.date]:
-    """The dates to restate: since..until, or the three days ending the day before as_of (default today)."""
-    if since is not None and until is not None:
-        return as_date(since), as_date(until)
+    """The dates to restate: since..until, or the three days ending the day before as_of (default today).
+
+    Without `until` the range ends the day before as_of; without `since` it has three days.
+    """
     day = as_date(as_of) if as_of is not None else dt.date.today()
-    return day - dt.timedelta(days=3), day - dt.timedelta(days=1)
+    last = as_date(until) if until is not None else day - dt.timedelta(days=1)
+    return as_date(since) if since is not None else last - dt.timedelta(days=2), last
 
 
 def sync_ad_spend(spark: SparkSession, source: str, target: str, since=None, until=None, as_of=None) -> DataFrame:

@@ -28,8 +28,23 @@ def parse_object(body: str | Column, schema: StructType) -> Column:
     return F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
+def loose_values(feed: DataFrame) -> DataFrame:
+    """seq, received_at and the body as a VARIANT `v`, one row per envelope; NULL for invalid JSON.
+
+    Of a key that is repeated in an object the last value counts. Spark takes
+    that rule from a session setting, which is switched on here.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return unique_envelopes(feed).select("seq", "received_at", F.try_parse_json("body").alias("v"))
+
+
 def is_parsed(parsed: str) -> Column:
-    return F.col(parsed).isNotNull() & F.col(f"{parsed}.{CORRUPT}").isNull()
+    """True for a JSON object, also when some of its fields are of unexpected types.
+
+    Such a field is NULL in the parsed value while its siblings are kept.
+    """
+    odd = F.col(f"{parsed}.{CORRUPT}")
+    return F.col(parsed).isNotNull() & (odd.isNull() | F.json_object_keys(odd).isNotNull())
 
 
 def rejects(df: DataFrame, feed: str, reason: str, pos: Column | None = None,

@@ -15,6 +15,8 @@ from adtrail import schemas
 from adtrail.sources.envelopes import is_parsed, non_blank, non_empty_map, parse_object, rejects, unique_envelopes
 
 FEED = "webhook_log"
+# Milliseconds of the years 1 to 9999; an event with any other timestamp has its arrival time.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 EVENT_COLUMNS = [
     "seq", "entry_pos", "event_pos", "received_at", "platform", "page_id", "psid", "event_at",
     "has_referral", "has_message", "has_postback",
@@ -49,7 +51,8 @@ def events_of_payloads(env: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("entry.id").alias("page_id"),
         F.posexplode("entry.messaging").alias("event_pos", "ev"),
     )
-    stamp = F.col("ev.timestamp").try_cast("double").cast("bigint")
+    number = F.col("ev.timestamp").try_cast("double")
+    stamp = F.when(number.between(*MILLIS_RANGE), number).try_cast("bigint")
     full = events.select(
         "seq", "entry_pos", "event_pos", "received_at", "platform", "page_id",
         F.col("ev.sender").getItem("id").alias("psid"),
