@@ -31,7 +31,7 @@ from tokenizers import Tokenizer, models
 from adtrail.llm.columns import others
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-REMEMBERED_FRAGMENTS = 400_000
+REMEMBERED_FRAGMENTS = 150_000
 ROWS_AT_ONCE = 256
 
 
