@@ -127,20 +127,27 @@ def _split_buckets(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Pairs that share a bucket, are in different groups and have close sketches: (node, other, apart, other_group).
 
     In each bucket, the classes outside its smallest group meet all others; a
-    bucket of one group, however large, makes no pair.
+    bucket of one group, however large, makes no pair. A pair comes only out of
+    the first bucket that both are in.
     """
     if groups is not None:
         members = members.join(groups.withColumnRenamed("component_id", "grp"), "node", "left")
         members = members.withColumn("grp", F.coalesce("grp", "node"))
     spans = members.groupBy("key").agg(F.min("grp").alias("main"), F.max("grp").alias("most")).where("main < most")
     open_members = members.join(spans.select("key", "main"), "key")
-    strays = open_members.where("grp > main").select("key", "node", "grp", "sketch")
+    strays = open_members.where("grp > main").select("key", "node", "grp", "sketch", "bands")
     rest = open_members.select(
-        "key", F.col("node").alias("other"), F.col("grp").alias("other_group"), F.col("sketch").alias("other_sketch")
+        "key", F.col("node").alias("other"), F.col("grp").alias("other_group"), F.col("sketch").alias("other_sketch"),
+        F.col("bands").alias("other_bands"),
     )
+    first_shared = F.array_min(F.array_intersect("bands", "other_bands"))
     return (
         strays.join(rest, "key")
-        .where((F.col("grp") > F.col("other_group")) & (bits_apart("sketch", "other_sketch") <= SKETCH_MOST_APART))
+        .where(
+            (F.col("grp") > F.col("other_group"))
+            & (bits_apart("sketch", "other_sketch") <= SKETCH_MOST_APART)
+            & (F.col("key") == first_shared)
+        )
         .select("node", "other", bits_apart("sketch", "other_sketch").alias("apart"), "grp", "other_group")
     )
 
@@ -165,14 +172,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = entries.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("most")).where("lead < most")
     buckets = staged(entries.join(shared.select("key", "lead"), "key"), "near-dedup-buckets")
     sketches = staged(
-        classes.select("node", "sketch").join(buckets.select("node").distinct(), "node", "left_semi"), "near-dedup-sketches"
+        classes.select("node", "sketch", "bands").join(buckets.select("node").distinct(), "node", "left_semi"), "near-dedup-sketches"
     )
     near_texts = staged(
         texts.join(sketches.select(F.col("node").alias("id")), "id", "left_semi"), "near-dedup-texts"
     )
 
     # Each class against the closest of the smallest classes in its buckets.
-    led = buckets.where("node > lead").select("node", "lead").distinct().join(sketches, "node").join(
+    led = buckets.where("node > lead").select("node", "lead").distinct().join(sketches.drop("bands"), "node").join(
         sketches.select(F.col("node").alias("lead"), F.col("sketch").alias("lead_sketch")), "lead"
     )
     first = (
