@@ -123,16 +123,15 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(own, "node").join(others, "other").where(_similar("other_text", "own_text")).select("node", "other")
 
 
-def _split_buckets(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs that share a bucket, are in different groups and have close sketches: (node, other, apart, other_group).
+def _split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that share a bucket, are in different groups and have close sketches: (node, other).
 
     In each bucket, the classes outside its smallest group meet all others; a
     bucket of one group, however large, makes no pair. A pair comes only out of
     the first bucket that both are in.
     """
-    if groups is not None:
-        members = members.join(groups.withColumnRenamed("component_id", "grp"), "node", "left")
-        members = members.withColumn("grp", F.coalesce("grp", "node"))
+    members = members.join(groups.withColumnRenamed("component_id", "grp"), "node", "left")
+    members = members.withColumn("grp", F.coalesce("grp", "node"))
     spans = members.groupBy("key").agg(F.min("grp").alias("main"), F.max("grp").alias("most")).where("main < most")
     open_members = members.join(spans.select("key", "main"), "key")
     strays = open_members.where("grp > main").select("key", "node", "grp", "sketch", "bands")
@@ -148,7 +147,7 @@ def _split_buckets(members: DataFrame, groups: DataFrame | None) -> DataFrame:
             & (bits_apart("sketch", "other_sketch") <= SKETCH_MOST_APART)
             & (F.col("key") == first_shared)
         )
-        .select("node", "other", bits_apart("sketch", "other_sketch").alias("apart"), "grp", "other_group")
+        .select("node", "other")
     )
 
 
@@ -192,19 +191,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = staged(_verified(first, near_texts), "near-dedup-links")
     groups = smallest_reachable(links)
 
-    # Then the closest pair of each class and group that are still apart, and at last every pair still apart.
+    # Then every pair of a bucket that is still apart.
     members = buckets.select("key", "node").join(sketches, "node")
-    for closest_only in (True, False):
-        apart = _split_buckets(members, groups)
-        if closest_only:
-            apart = apart.groupBy("node", "other_group").agg(F.min(F.struct("apart", "other")).alias("best")).select("node", "best.other")
-        else:
-            apart = apart.select("node", "other").distinct()
-        apart = staged(apart, "near-dedup-pairs")
-        if apart.isEmpty():
-            break
-        links = links.union(staged(_verified(apart, near_texts), "near-dedup-links"))
-        groups = smallest_reachable(links)
+    apart = staged(_split_buckets(members, groups), "near-dedup-pairs")
+    groups = smallest_reachable(links.union(staged(_verified(apart, near_texts), "near-dedup-links")))
 
     named = classes.select("n_shingles", "sum_a", "sum_b", "node").join(groups, "node", "left").select(
         "n_shingles", "sum_a", "sum_b", F.coalesce("component_id", "node").alias("component_id")
