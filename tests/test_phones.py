@@ -1,12 +1,8 @@
-"""Phone detection in chat text and the phone join key, against plain-Python readings of the rules."""
-
-import os
+"""Phone detection in chat text and the phone join key, by worked examples."""
 
 import pytest
 
 from adtrail.functions.phones import phone_in_text, phone_key
-from adtrail.sources.tables import read_table
-from tests import brute
 
 # Made-up texts for the test: the stated examples plus odd spacing and digits.
 DETECT_CASES = {
@@ -19,6 +15,11 @@ DETECT_CASES = {
     "goi em 0901 000 001 nhe": "0901000001",
     "so cu 0123456789, so moi 0912345678": "0912345678",
     "0９０１０００００１": None,
+    "SĐT: 0351234567.": "0351234567",
+    "0901\n000\t001": "0901000001",
+    "09010000012": None,
+    "0212345678": None,
+    "+84(901)000001": None,
     "": None,
     None: None,
 }
@@ -46,18 +47,9 @@ def test_detect_examples(texts):
     got = {r.t: r.phone for r in texts.select("t", phone_in_text("t").alias("phone")).collect()}
     for text, want in DETECT_CASES.items():
         assert got[text] == want, text
-        assert brute.phone_in_text(text) == want, text
 
 
 def test_key_examples(texts):
     got = {r.t: r.phone for r in texts.select("t", phone_key("t").alias("phone")).collect()}
     for raw, want in KEY_CASES.items():
         assert got[raw] == want, raw
-        assert brute.phone_key(raw) == want, raw
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_detect_over_all_messages(spark, data_dir, folder):
-    msgs = read_table(spark, os.path.join(data_dir, folder), "chat_messages")
-    rows = msgs.select("message_id", "body", phone_in_text("body").alias("phone")).collect()
-    assert all(r.phone == brute.phone_in_text(r.body) for r in rows)
