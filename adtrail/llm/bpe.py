@@ -29,6 +29,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer, models
 
 from adtrail.llm.columns import others
+from adtrail.llm.staging import bound_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 REMEMBERED_FRAGMENTS = 150_000
@@ -120,6 +121,7 @@ def _with_columns(df: DataFrame, steps: list[tuple[str, StructField, Callable]],
 
     Column `without` may be a source but is not returned.
     """
+    bound_batches(df.sparkSession)
     names = [field.name for _, field, _ in steps]
     df = df.select(*others(df, *names))
     kept = [i for i, c in enumerate(df.columns) if c != without]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from adtrail.llm.components import smallest_reachable
-from adtrail.llm.staging import staged
+from adtrail.llm.staging import bound_batches, staged
 from adtrail.llm.wordhash import mixed, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -160,6 +160,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     any of its texts is, and are kept or dropped together. Rows without an id
     link with nothing, have a null component_id and are kept.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sets = staged(describe_sets(texts), "near-dedup-sets")
     classes = (

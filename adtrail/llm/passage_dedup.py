@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from adtrail.llm.columns import col
-from adtrail.llm.staging import staged
+from adtrail.llm.staging import bound_batches, staged
 from adtrail.llm.wordhash import window_hashes, word_hashes
 
 WINDOW_WORDS = 50
@@ -144,6 +144,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     count as earlier than one another. Rows without an id keep all their words
     and are not compared.
     """
+    bound_batches(docs.sparkSession)
     keep = [c for c in docs.columns if c not in _KEPT.names]
     # Working names of their own, so that no column of the input can clash with them.
     names = {id_column: "id", text_column: "text"}

@@ -1,11 +1,22 @@
-"""Cut a job's lineage through a table in the cluster's shared folder."""
+"""Cut a job's lineage through a table in the cluster's shared folder; bound what Python steps hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.session import new_workspace
 
+BATCH_BYTES = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of BATCH_BYTES, for this session from now on.
+
+    A Python step holds its batch several times over, as Arrow data, as strings
+    and as its result, so Spark's default of 64 MB costs hundreds of MB a core.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write `df` once below spark.checkpoint.dir and return it as read back from there.
