@@ -32,7 +32,7 @@ from adtrail.llm.columns import others
 from adtrail.llm.staging import bound_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-REMEMBERED_FRAGMENTS = 150_000
+REMEMBERED_FRAGMENTS = 40_000
 ROWS_AT_ONCE = 256
 
 
