@@ -35,9 +35,9 @@ THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 SAMPLES = 384
 SKETCH_BITS = 1024
-# Sketches differing in more bits than this estimate a similarity under 0.67, nearly
-# four standard errors below the threshold.
-SKETCH_MOST_APART = int(SKETCH_BITS / 2 * (1 - np.exp(-2 * 2 * SAMPLES * (1 - 0.67) / SKETCH_BITS)))
+# Sketches differing in more bits than this estimate a similarity under 0.6. For a pair at the
+# threshold that is over five standard errors off, counting both the sampling and bits hit twice.
+SKETCH_MOST_APART = int(SKETCH_BITS / 2 * (1 - np.exp(-2 * 2 * SAMPLES * (1 - 0.6) / SKETCH_BITS)))
 
 _SALTS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 

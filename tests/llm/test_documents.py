@@ -98,6 +98,16 @@ def test_odd_sketches_estimate_similarity():
         assert abs(np.mean(apart) - wanted) < 0.03
 
 
+def test_sketches_keep_pairs_at_the_threshold():
+    rng, lost = np.random.default_rng(1), 0
+    for _ in range(20):
+        a, other = rng.integers(0, 1 << 63, (2, 2000, near_dedup.SAMPLES)).astype(np.uint64)
+        b = np.where(rng.random(a.shape) < near_dedup.THRESHOLD_PERCENT / 100, a, other)
+        apart = np.bitwise_count(near_dedup.odd_sketches(a) ^ near_dedup.odd_sketches(b)).sum(1)
+        lost += (apart > near_dedup.SKETCH_MOST_APART).sum()
+    assert lost == 0
+
+
 def test_repeated_passages_match_a_plain_replay(docs, empty):
     got = passage_dedup.remove_repeated_passages(docs)
     assert got.columns == [*docs.columns, "kept_text", "n_words", "n_removed"] and got.count() == docs.count()
