@@ -12,7 +12,7 @@ Everything is column expressions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.llm.columns import col, unused
@@ -50,12 +50,39 @@ def without_quotes(text: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
+def latest_earlier(entries: DataFrame) -> DataFrame:
+    """`entries` with parent_id: of the ids that offer the same key, the largest below the row's own.
+
+    Takes key, id and offered, one row per key and id. Rows are dealt by ranges
+    of key and id, each range keeps a running maximum, and a key that goes on
+    in later ranges takes its maximum along. A key that very many messages
+    share is thus spread over many tasks.
+    """
+    ranged = staged(entries.repartitionByRange("key", "id").withColumn("range", F.spark_partition_id()), "quote-ranges")
+    offer = F.when(F.col("offered"), F.col("id"))
+
+    def largest_before(value: Column, order: str, *keys: str) -> Column:
+        return F.max(value).over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    carried = (
+        ranged.groupBy("key", "range")
+        .agg(F.max(offer).alias("last"))
+        .select("key", "range", largest_before(F.col("last"), "range", "key").alias("carried"))
+        .where("carried is not null")
+    )
+    return (
+        ranged.withColumn("within", largest_before(offer, "id", "key", "range"))
+        .join(F.broadcast(carried), ["key", "range"], "left")
+        .withColumn("parent_id", F.coalesce("within", "carried"))
+        .drop("range", "within", "carried")
+    )
+
+
 def answered_messages(messages: DataFrame) -> DataFrame:
     """(id, parent_id) for each id whose quote is found. Takes id and text.
 
-    Of several messages that fit, the one with the smallest id is meant; it
-    must be smaller than the reply's own, so ids must follow the order of
-    sending. Messages are reduced to one per hash before they meet the replies.
+    Of several messages that fit, the latest one before the reply is meant, so
+    ids must follow the order of sending.
     """
     levels = staged(messages.where("id is not null").select("id", quote_levels(F.col("text")).alias("levels")).select(
         "id",
@@ -63,15 +90,10 @@ def answered_messages(messages: DataFrame) -> DataFrame:
         # A reply may quote all levels of this message or only the first few.
         F.transform(F.sequence(F.lit(1), F.size("levels")), lambda n: F.xxhash64(F.slice("levels", 1, n))).alias("quotable"),
     ), "quote-levels")
-    originals = levels.select("id", F.explode("quotable").alias("quoted")).groupBy("quoted").agg(F.min("id").alias("parent_id"))
-    return (
-        levels.where("quoted is not null")
-        .select("id", "quoted")
-        .join(originals, "quoted")
-        .where("parent_id < id")
-        .groupBy("id")
-        .agg(F.min("parent_id").alias("parent_id"))
-    )
+    offers = levels.select(F.explode("quotable").alias("key"), "id", F.lit(True).alias("offered"), F.lit(False).alias("sought"))
+    seeks = levels.where("quoted is not null").select(F.col("quoted").alias("key"), "id", F.lit(False), F.lit(True))
+    entries = offers.union(seeks).groupBy("key", "id").agg(F.max("offered").alias("offered"), F.max("sought").alias("sought"))
+    return latest_earlier(entries).where("sought and parent_id is not null").groupBy("id").agg(F.max("parent_id").alias("parent_id"))
 
 
 def reply_roots(parents: DataFrame) -> DataFrame:
