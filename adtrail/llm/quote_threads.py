@@ -4,8 +4,10 @@ Mail and forum exports often lack reply links, but replies carry the text they
 answer behind '>' marks, nested once per generation. A message is split into
 levels: its own lines, the lines it quotes, the lines quoted in those, and so
 on. The quoted levels, normalised and hashed, are what the answered message's
-own levels must look like, so an equality join finds it. Deeper levels tell
-short, common messages ("Thanks!") apart by what they answered in turn.
+own levels look like if it is quoted whole. Deeper levels tell short, common
+messages ("Thanks!") apart by what they answered in turn. For trimmed quotes,
+and for several messages quoted side by side, each quoted passage and each
+quoted line is looked up among those of earlier messages as well.
 
 Everything is column expressions and joins.
 """
@@ -22,22 +24,23 @@ QUOTE_MARKS = r"^(?:[ \t]*>)+"
 
 
 def quote_levels(text: Column) -> Column:
-    """The message's lines by quote depth: element 0 is its own text, element n what it quotes n deep.
+    """The message's passages by quote depth: element 0 has its own, element n those it quotes n deep.
 
-    White space and case are normalised, so that rewrapped quotes still match.
+    A passage is a run of lines of one depth without a blank line, its lines
+    parted by line feeds. White space and case are normalised.
     """
     lines = F.transform(
         F.split(F.coalesce(text, F.lit("")), r"\r?\n"),
         lambda line: F.struct(
             F.char_length(F.regexp_replace(F.regexp_extract(line, QUOTE_MARKS, 0), "[^>]", "")).alias("depth"),
-            F.regexp_replace(line, QUOTE_MARKS, "").alias("text"),
+            F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"\s+", " "))).alias("text"),
         ),
     )
 
     def by_depth(rows: Column) -> Column:
         def level(depth: Column) -> Column:
-            own = F.transform(F.filter(rows, lambda r: r["depth"] == depth), lambda r: r["text"])
-            return F.lower(F.trim(F.regexp_replace(F.array_join(own, " "), r"\s+", " ")))
+            own = F.array_join(F.transform(rows, lambda r: F.when(r["depth"] == depth, r["text"]).otherwise("")), "\n")
+            return F.filter(F.split(F.regexp_replace(own, r"^\n+|\n+$", ""), r"\n{2,}"), lambda passage: passage != "")
 
         return F.transform(F.sequence(F.lit(0), F.array_max(F.transform(rows, lambda r: r["depth"]))), level)
 
@@ -78,22 +81,66 @@ def latest_earlier(entries: DataFrame) -> DataFrame:
     )
 
 
+def _entries(levels: Column) -> Column:
+    """The keys under which a message can be quoted, and those it looks for with the characters each stands for.
+
+    Line breaks do not count in whole messages and passages, so that rewrapped quotes still match.
+    """
+
+    def entry(kind: str, value: Column, size: Column | None = None) -> Column:
+        sizes = [(F.lit(0) if size is None or k != kind else size).alias(k) for k in ("whole", "passages", "lines")]
+        part = F.lit("whole" if kind == "whole" else "part")
+        return F.struct(F.xxhash64(part, value).alias("key"), F.lit(size is None).alias("offered"), *sizes)
+
+    def whole(some: Column) -> Column:
+        return F.transform(some, lambda level: F.translate(F.array_join(level, " "), "\n", " "))
+
+    def parts(level: Column, sought: bool) -> list[Column]:
+        def of(kind: str, values: Column) -> Column:
+            size = lambda v: F.char_length(F.translate(v, "\n", "")) if sought else None
+            return F.transform(values, lambda v: entry(kind, F.translate(v, "\n", " "), size(v)))
+
+        return [of("passages", level), of("lines", F.filter(F.split(F.array_join(level, "\n"), "\n"), lambda v: v != ""))]
+
+    quoted = F.slice(levels, 2, F.size(levels))
+    length = F.char_length(F.array_join(F.flatten(quoted), ""))
+    return F.concat(
+        # A reply may quote all levels of this message or only the first few.
+        F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: entry("whole", whole(F.slice(levels, 1, n)))),
+        *parts(levels[0], sought=False),
+        F.filter(F.array(entry("whole", whole(quoted), length)), lambda e: e["whole"] > 0),
+        *parts(F.coalesce(F.get(levels, F.lit(1)), F.array().cast("array<string>")), sought=True),
+    )
+
+
 def answered_messages(messages: DataFrame) -> DataFrame:
     """(id, parent_id) for each id whose quote is found. Takes id and text.
 
-    Of several messages that fit, the latest one before the reply is meant, so
-    ids must follow the order of sending.
+    A message quoted whole is the parent. Otherwise it is the one that most of
+    the quoted text comes from, if at least half of that text is found at all:
+    a greeting or signature alone links nothing. Of several messages with the
+    same text, the latest one before the reply is meant, so ids must follow the
+    order of sending. A part of a line, or of a passage that was also
+    rewrapped, is not found.
     """
-    levels = staged(messages.where("id is not null").select("id", quote_levels(F.col("text")).alias("levels")).select(
-        "id",
-        F.when(F.size("levels") > 1, F.xxhash64(F.slice("levels", 2, F.size("levels")))).alias("quoted"),
-        # A reply may quote all levels of this message or only the first few.
-        F.transform(F.sequence(F.lit(1), F.size("levels")), lambda n: F.xxhash64(F.slice("levels", 1, n))).alias("quotable"),
-    ), "quote-levels")
-    offers = levels.select(F.explode("quotable").alias("key"), "id", F.lit(True).alias("offered"), F.lit(False).alias("sought"))
-    seeks = levels.where("quoted is not null").select(F.col("quoted").alias("key"), "id", F.lit(False), F.lit(True))
-    entries = offers.union(seeks).groupBy("key", "id").agg(F.max("offered").alias("offered"), F.max("sought").alias("sought"))
-    return latest_earlier(entries).where("sought and parent_id is not null").groupBy("id").agg(F.max("parent_id").alias("parent_id"))
+    levels = messages.where("id is not null").select("id", quote_levels(F.col("text")).alias("levels"))
+    sizes = ("whole", "passages", "lines")
+    entries = (
+        levels.select("id", F.explode(_entries(F.col("levels"))).alias("e"))
+        .select("id", "e.*")
+        .groupBy("key", "id")
+        .agg(F.max("offered").alias("offered"), *[F.sum(s).alias(s) for s in sizes])
+    )
+    sources = latest_earlier(entries).where("whole + lines + passages > 0").groupBy("id", "parent_id").agg(*[F.sum(s).alias(s) for s in sizes])
+    known = F.col("parent_id").isNotNull()
+    found = sources.groupBy("id").agg(
+        F.sum("lines").alias("quoted"),
+        *[F.sum(F.when(known, F.col(s))).alias(s) for s in sizes],
+        *[F.max(F.when(known & (F.col(s) > 0), F.struct(s, "parent_id")))["parent_id"].alias(f"by_{s}") for s in sizes],
+    )
+    enough = 2 * F.greatest("passages", "lines") >= F.col("quoted")
+    parent = F.coalesce("by_whole", F.when(enough, F.when(F.col("passages") >= F.col("lines"), F.col("by_passages")).otherwise(F.col("by_lines"))))
+    return found.select("id", parent.alias("parent_id")).where("parent_id is not null")
 
 
 def reply_roots(parents: DataFrame) -> DataFrame:
