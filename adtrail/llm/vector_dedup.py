@@ -15,6 +15,7 @@ entries of the other that lift the sum above the limit are read off.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,16 +34,15 @@ THRESHOLD = 0.9
 
 @dataclass(frozen=True)
 class CapCode:
-    """Independent codes, directions per half, and the cosine from which on a direction's filter holds a vector.
+    """Independent codes, directions per half, and the share of pairs exactly at the threshold that meet in a filter.
 
-    With these values two of 1000 pairs at a cosine of exactly 0.9 in 64
-    dimensions share no filter, and practically none from 0.92 on. More
-    directions with a higher cosine keep the filters short for larger tables.
+    How close to its direction a filter reaches follows from these and the size
+    of the vectors. More directions keep the filters short for larger tables.
     """
 
     codes: int = 2
     directions: int = 1024
-    cosine: float = 0.46
+    recall: float = 0.999
     seed: int = 7
 
     def halves(self, size: int, code: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +56,31 @@ class CapCode:
         return rotation, *lists
 
 
-def _decoded(vectors: np.ndarray, code: CapCode, number: int) -> list[np.ndarray]:
+@functools.lru_cache
+def cap_cosine(code: CapCode, size: int, threshold: float) -> float:
+    """The cosine from which on a direction's filter holds a vector, for vectors of a size.
+
+    Random pairs at the threshold show up to which cosine both are in one filter
+    of a code. A pair is missed only if every code misses it.
+    """
+    rng = np.random.default_rng([code.seed, size, code.codes])  # no code has this number, so the pairs are new to all
+    a, b = rng.standard_normal((2, 2000, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b *= np.sqrt(max(0.0, 1 - threshold**2)) / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12)
+    _, first, second = code.halves(size, 0)
+    cut, reached = first.shape[1], []
+    for x, y in zip(a, threshold * a + b):
+        # The best direction for both is made of halves that are good for both.
+        (x1, y1), (x2, y2) = (
+            both[:, np.argsort(-both.sum(0))[:64]]
+            for both in (np.array([x[:cut], y[:cut]]) @ first.T, np.array([x[cut:], y[cut:]]) @ second.T)
+        )
+        reached.append(np.minimum(x1[:, None] + x2, y1[:, None] + y2).max())
+    return float(np.quantile(reached, (1 - code.recall) ** (1 / code.codes)) / np.sqrt(2))
+
+
+def _decoded(vectors: np.ndarray, code: CapCode, number: int, cosine: float) -> list[np.ndarray]:
     """One code's filters of each unit vector; that of the nearest direction is always among them."""
     rotation, first, second = code.halves(vectors.shape[1], number)
     turned = vectors @ rotation
@@ -65,16 +89,17 @@ def _decoded(vectors: np.ndarray, code: CapCode, number: int) -> list[np.ndarray
     found = []
     for a, b in zip(left, right):
         order = np.argsort(-b)
-        limit = min(code.cosine * np.sqrt(2), a.max() + b[order[0]])
+        limit = min(cosine * np.sqrt(2), a.max() + b[order[0]])
         rows = np.flatnonzero(a + b[order[0]] >= limit)
         reach = np.searchsorted(-b[order], a[rows] - limit, side="right")
         found.append(np.concatenate([(number * code.directions + i) * code.directions + order[:n] for i, n in zip(rows, reach)]))
     return found
 
 
-def filters_of(vectors: np.ndarray, code: CapCode) -> list[np.ndarray]:
+def filters_of(vectors: np.ndarray, code: CapCode, threshold: float = THRESHOLD) -> list[np.ndarray]:
     """The filters that hold each unit vector, over all codes."""
-    return [np.concatenate(parts) for parts in zip(*(_decoded(vectors, code, n) for n in range(code.codes)))]
+    cosine = cap_cosine(code, vectors.shape[1], threshold)
+    return [np.concatenate(parts) for parts in zip(*(_decoded(vectors, code, n, cosine) for n in range(code.codes)))]
 
 
 def _unpacked(values: pd.Series) -> np.ndarray:
@@ -111,7 +136,7 @@ def close_pairs(classes: DataFrame, code: CapCode = CapCode(), threshold: float
             for size, part in batch.groupby(sizes):
                 for at in range(0, len(part), 500):
                     rows = part.iloc[at : at + 500]
-                    found = filters_of(_unpacked(rows["unit"]), code)
+                    found = filters_of(_unpacked(rows["unit"]), code, threshold)
                     yield pd.DataFrame({
                         "size": size,
                         "cap": np.concatenate(found),
