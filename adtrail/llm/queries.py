@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import (
     bpe,
+    filter_audit,
     host_quality,
     language_id,
     main_text,
@@ -14,6 +15,7 @@ from adtrail.llm import (
     passage_dedup,
     shard_table,
     source_mix,
+    toxicity,
     vector_dedup,
 )
 from adtrail.llm.staging import staged
@@ -85,3 +87,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url", "html")
     found = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
     return found.select("page_id", "url", "text", "n_chars")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic. A fifth of them, by a checksum of the id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _documents(spark, root, "doc_id", "text").withColumn("held_out", held_out)
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model)
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from the documents of every language, in every order."""
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "quality", "toxic")
+    return filter_audit.audit_filters(*filter_audit.failing_tables(_documents(spark, root, "doc_id", "text", "lang"), labels=labels))
