@@ -130,7 +130,7 @@ def audit_filters(rows: DataFrame, failing: Mapping[str, DataFrame]) -> DataFram
         for step, name in enumerate(order)
     ]
     spark = rows.sparkSession
-    steps = spark.createDataFrame(orders, "filter_order string, step int, before int, next string")
+    steps = spark.createDataFrame([(i, *o) for i, o in enumerate(orders)], "slot int, filter_order string, step int, before int, next string")
     parts = _tally(rows).select("part", F.col("documents").alias("total"))
 
     # In how many orders exactly the filters of a set come before a given one.
@@ -147,7 +147,8 @@ def audit_filters(rows: DataFrame, failing: Mapping[str, DataFrame]) -> DataFram
             F.sum(F.col("documents") * F.col("ways")).alias("shapley"),
         )
     )
-    grid = parts.join(F.broadcast(steps))
+    slots = F.explode(F.sequence(F.lit(0), F.lit(len(orders) - 1))).alias("slot")
+    grid = parts.select("part", "total", slots).join(steps, "slot")
     full = grid.join(taken, ["part", "before", "next"], "left").join(per_filter, ["part", "next"], "left")
     zero = {c: F.coalesce(c, F.lit(0)).cast("long") for c in (*COUNTS, "fails", "unique_fails", "shapley")}
     so_far = F.sum(zero["documents"]).over(Window.partitionBy("part", "filter_order").orderBy("step"))

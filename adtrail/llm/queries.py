@@ -15,6 +15,7 @@ from adtrail.llm import (
     passage_dedup,
     shard_table,
     source_mix,
+    token_alignment,
     toxicity,
     vector_dedup,
 )
@@ -102,3 +103,8 @@ def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
     """What five text filters remove from the documents of every language, in every order."""
     labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "quality", "toxic")
     return filter_audit.audit_filters(*filter_audit.failing_tables(_documents(spark, root, "doc_id", "text", "lang"), labels=labels))
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.align_tokens(_documents(spark, root, "doc_id", "text"))
