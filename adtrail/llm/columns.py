@@ -17,8 +17,9 @@ def col(name: str) -> Column:
 
 
 def others(df: DataFrame, *replaced: str) -> list[Column]:
-    """The columns of `df` but for those that a result replaces."""
-    return [col(c) for c in df.columns if c not in replaced]
+    """The columns of `df` but for those that a result replaces, in whatever case they are written."""
+    gone = {name.lower() for name in replaced}
+    return [col(c) for c in df.columns if c.lower() not in gone]
 
 
 def unused(df: DataFrame, name: str) -> str:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from adtrail.llm.columns import col
 from adtrail.llm.components import smallest_reachable
 from adtrail.llm.staging import bound_batches, staged
 from adtrail.llm.wordhash import mixed, window_hashes, word_hashes
@@ -35,11 +36,21 @@ THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 SAMPLES = 384
 SKETCH_BITS = 1024
-# Sketches differing in more bits than this estimate a similarity under 0.6. For a pair at the
-# threshold that is over five standard errors off, counting both the sampling and bits hit twice.
-SKETCH_MOST_APART = int(SKETCH_BITS / 2 * (1 - np.exp(-2 * 2 * SAMPLES * (1 - 0.6) / SKETCH_BITS)))
+# Sketches of classes that are still apart have so many times the samples and bits, which halves their error.
+SHARPER = 4
 
-_SALTS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+
+def most_apart(samples: int, bits: int, similarity: float) -> int:
+    """The number of differing bits that estimates a similarity."""
+    return int(bits / 2 * (1 - np.exp(-2 * 2 * samples * (1 - similarity) / bits)))
+
+
+# Pairs whose sketches estimate less than 0.6, or 0.67 with the sharper ones, are dropped. For a pair at
+# the threshold that is five standard errors off, counting both the sampling and bits hit twice.
+SKETCH_MOST_APART = most_apart(SAMPLES, SKETCH_BITS, 0.6)
+SHARP_MOST_APART = most_apart(SHARPER * SAMPLES, SHARPER * SKETCH_BITS, 0.67)
+
+_SALTS = mixed(np.arange(1, SHARPER * SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -48,11 +59,11 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def minhashes(shingles: np.ndarray) -> np.ndarray:
+def minhashes(shingles: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """The smallest value of every sampling function over a set that is not empty."""
-    low = np.full(SAMPLES, np.iinfo(np.uint64).max)
+    low = np.full(samples, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 2048):
-        np.minimum(low, (shingles[at : at + 2048, None] * _SALTS).min(0), out=low)
+        np.minimum(low, (shingles[at : at + 2048, None] * _SALTS[:samples]).min(0), out=low)
     return low
 
 
@@ -65,10 +76,11 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps: every sample flips one bit. (documents, SKETCH_BITS / 64) words."""
-    bits = mixed(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    cells = bits.astype(np.int64) + np.arange(len(samples))[:, None] * SKETCH_BITS
-    parity = np.bincount(cells.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
+    """Parity bitmaps: every sample flips one bit. SKETCH_BITS bits for SAMPLES samples, more in proportion."""
+    size = SKETCH_BITS * samples.shape[1] // SAMPLES
+    bits = mixed(samples + np.arange(samples.shape[1], dtype=np.uint64)) % np.uint64(size)
+    cells = bits.astype(np.int64) + np.arange(len(samples))[:, None] * size
+    parity = np.bincount(cells.ravel(), minlength=len(samples) * size) & 1
     return np.packbits(parity.astype(np.uint8)).view(np.uint64).reshape(len(samples), -1)
 
 
@@ -98,9 +110,17 @@ def describe_sets(texts: DataFrame) -> DataFrame:
     )
 
 
-def bits_apart(a: str, b: str) -> Column:
+def _sharper(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            part = batch.iloc[at : at + 200]
+            samples = np.array([minhashes(shingle_set(text), SHARPER * SAMPLES) for text in part["text"]])
+            yield pd.DataFrame({"node": part["id"].to_numpy(), "sketch": list(odd_sketches(samples).view(np.int64))})
+
+
+def bits_apart(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
     """The number of bits in which two sketch columns differ."""
-    words = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)]
+    words = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(bits // 64)]
     return sum(words[1:], words[0])
 
 
@@ -123,31 +143,36 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(own, "node").join(others, "other").where(_similar("other_text", "own_text")).select("node", "other")
 
 
-def _split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _split_buckets(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs that share a bucket, are in different groups and have close sketches: (node, other).
 
     In each bucket, the classes outside its smallest group meet all others; a
     bucket of one group, however large, makes no pair. A pair comes only out of
-    the first bucket that both are in.
+    the first bucket that both are in, and only if the smaller set is large
+    enough for the threshold. The classes that meet get sharper sketches, so
+    that those which are merely alike do not pair up in numbers.
     """
     members = members.join(groups.withColumnRenamed("component_id", "grp"), "node", "left")
     members = members.withColumn("grp", F.coalesce("grp", "node"))
     spans = members.groupBy("key").agg(F.min("grp").alias("main"), F.max("grp").alias("most")).where("main < most")
-    open_members = members.join(spans.select("key", "main"), "key")
-    strays = open_members.where("grp > main").select("key", "node", "grp", "sketch", "bands")
-    rest = open_members.select(
-        "key", F.col("node").alias("other"), F.col("grp").alias("other_group"), F.col("sketch").alias("other_sketch"),
-        F.col("bands").alias("other_bands"),
-    )
+    met = staged(members.join(spans.select("key", "main"), "key"), "near-dedup-apart")
+    own = texts.join(met.select(F.col("node").alias("id")).distinct(), "id", "left_semi").where(F.col("text").isNotNull())
+    kind = texts.schema["id"].dataType.simpleString()
+    sharp = staged(own.mapInPandas(_sharper, f"node {kind}, sketch array<long>"), "near-dedup-sharper")
+    met = met.join(sharp, "node")
+    strays = met.where("grp > main").select("key", "node", "grp", "sketch", "bands", "n_shingles")
+    rest = met.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "grp", "sketch", "bands", "n_shingles")])
     first_shared = F.array_min(F.array_intersect("bands", "other_bands"))
+    small, large = F.least("n_shingles", "other_n_shingles"), F.greatest("n_shingles", "other_n_shingles")
     return (
         strays.join(rest, "key")
         .where(
-            (F.col("grp") > F.col("other_group"))
-            & (bits_apart("sketch", "other_sketch") <= SKETCH_MOST_APART)
+            (F.col("grp") > F.col("other_grp"))
+            & (100 * small >= THRESHOLD_PERCENT * large)
+            & (bits_apart("sketch", "other_sketch", SHARPER * SKETCH_BITS) <= SHARP_MOST_APART)
             & (F.col("key") == first_shared)
         )
-        .select("node", "other")
+        .select("node", F.col("other_node").alias("other"))
     )
 
 
@@ -161,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     link with nothing, have a null component_id and are kept.
     """
     bound_batches(docs.sparkSession)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = docs.select(col(id_column).alias("id"), col(text_column).alias("text"))
     sets = staged(describe_sets(texts), "near-dedup-sets")
     classes = (
         sets.where("n_shingles > 0 and id is not null")
@@ -172,14 +197,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = entries.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("most")).where("lead < most")
     buckets = staged(entries.join(shared.select("key", "lead"), "key"), "near-dedup-buckets")
     sketches = staged(
-        classes.select("node", "sketch", "bands").join(buckets.select("node").distinct(), "node", "left_semi"), "near-dedup-sketches"
+        classes.select("node", "sketch", "bands", "n_shingles").join(buckets.select("node").distinct(), "node", "left_semi"),
+        "near-dedup-sketches",
     )
     near_texts = staged(
         texts.join(sketches.select(F.col("node").alias("id")), "id", "left_semi"), "near-dedup-texts"
     )
 
     # Each class against the closest of the smallest classes in its buckets.
-    led = buckets.where("node > lead").select("node", "lead").distinct().join(sketches.drop("bands"), "node").join(
+    led = buckets.where("node > lead").select("node", "lead").distinct().join(sketches.select("node", "sketch"), "node").join(
         sketches.select(F.col("node").alias("lead"), F.col("sketch").alias("lead_sketch")), "lead"
     )
     first = (
@@ -193,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     groups = smallest_reachable(links)
 
     # Then every pair of a bucket that is still apart.
-    members = buckets.select("key", "node").join(sketches, "node")
-    apart = staged(_split_buckets(members, groups), "near-dedup-pairs")
+    members = buckets.select("key", "node").join(sketches.drop("sketch"), "node")
+    apart = staged(_split_buckets(members, groups, near_texts), "near-dedup-pairs")
     groups = smallest_reachable(links.union(staged(_verified(apart, near_texts), "near-dedup-links")))
 
     named = classes.select("n_shingles", "sum_a", "sum_b", "node").join(groups, "node", "left").select(
@@ -208,5 +234,5 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             "n_shingles",
             F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
         )
-        .withColumn("kept", F.col("component_id").eqNullSafe(F.col(id_column)))
+        .withColumn("kept", F.col("component_id").eqNullSafe(col(id_column)))
     )

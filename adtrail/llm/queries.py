@@ -94,8 +94,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is toxic. A fifth of them, by a checksum of the id, is never learned from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _documents(spark, root, "doc_id", "text").withColumn("held_out", held_out)
-    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id"))
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic").where(~held_out)
+    model = toxicity.fit_toxicity_model(docs.where("not held_out"), labels)
     return toxicity.score_toxicity(docs, model)
 
 

@@ -33,8 +33,8 @@ REMEMBERED_WINDOWS = 400_000
 class ToxicitySettings:
     """Sizes of the dictionaries and bounds of what the driver gets to fit them.
 
-    At most `most_windows` windows of each kind become training samples and at
-    most about `most_texts` rows of a few counts calibrate the score. A window is
+    At most `most_texts` labelled texts of each kind are learned from, and at most
+    `most_windows` windows of each kind become training samples. A window is
     typical of toxic texts if at least three and a `toxic_share` of them have it
     and that share is `contrast` times the one among ordinary texts.
     """
@@ -134,19 +134,31 @@ def _told_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": np.array(keys, np.int64), "toxic": batch["toxic"], "windows": found})
 
 
+def _drawn(labels: DataFrame, most: int) -> DataFrame:
+    """(id, toxic) of at most `most` ids of each label, by a hash of the id. An id with both labels counts as toxic."""
+    marks = labels.toDF("id", "toxic").where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").cast("int").alias("toxic"))
+    order = F.xxhash64(F.col("id").cast("string"))
+    parts = [marks.where(F.col("toxic") == label).orderBy(order, "id").limit(most) for label in (0, 1)]
+    return staged(parts[0].union(parts[1]), "toxicity-labels")
+
+
 def fit_toxicity_model(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
-    """Learn from texts labelled 1 (toxic) or 0; rows with any other label are left out.
+    """Learn from the `docs` whose id has a label in `labels` (id, label): 1 is toxic, 0 is not, others are ignored.
 
-    All windows of all these texts are counted in Spark, copies once. Three
+    The windows of the drawn texts are counted in Spark, copies once. Three
     quarters of the texts make the dictionaries, the others calibrate the score.
     Without examples of both kinds every score is 0.
     """
-    bound_batches(labelled.sparkSession)
-    texts = labelled.where(col(label_column).isin(0, 1)).select(
-        F.coalesce(col(text_column), F.lit("")).alias("text"), col(label_column).cast("int").alias("toxic")
-    )
+    bound_batches(docs.sparkSession)
+    # The settings bound the drawn ids, so they can go to every executor and the texts stay where they are.
+    drawn = F.broadcast(_drawn(labels, settings.most_texts))
+    texts = docs.select(col(id_column).alias("id"), F.coalesce(col(text_column), F.lit("")).alias("text")).join(drawn, "id").drop("id")
     apart = texts.mapInPandas(_told_apart, "key long, toxic int, windows array<string>")
     kept = apart.groupBy("key").agg(F.max(F.struct("toxic", "windows")).alias("one")).select("key", "one.*")
     kept = staged(kept.where(F.pmod("key", F.lit(4)) != 0), "toxicity-windows")
@@ -182,7 +194,7 @@ def fit_toxicity_model(
     rest = texts.mapInPandas(counted, "key long, toxic int, counts array<long>").groupBy("key").agg(
         F.max(F.struct("toxic", "counts")).alias("one")
     )
-    rows = rest.orderBy(F.xxhash64("key")).limit(settings.most_texts).select("one.*").collect()
+    rows = rest.select("one.*").collect()
     truth = np.array([row["toxic"] for row in rows], bool)
     if truth.all() or not truth.any():
         return ToxicityModel()

@@ -72,7 +72,7 @@ def test_all_measures_equal_a_plain_reading(spark, files):
     rows = [(i if i % 9 else None, t, i, "x") for i, t in enumerate(texts)]
     found = align_tokens(spark.createDataFrame(rows, "doc_id long, text string, `N_A.x` int, N_best string").repartition(3), *files)
     assert found.columns[:2] == ["doc_id", "N_A.x"]
-    got = {r["N_A.x"]: tuple(r)[-7:] for r in found.collect()}
+    got = {r["N_A.x"]: tuple(r)[2:] for r in found.collect()}
     assert [got[i] for i in range(len(texts))] == plainly(texts, files)
 
 
