@@ -3,7 +3,8 @@
 Directions are spread over the sphere, and a vector falls into the filters of
 all directions it is close to. Two vectors of high cosine share such a filter
 almost surely, two unrelated ones almost never, so joining on filters leaves
-few pairs to verify.
+few pairs to verify. Each vector also carries 128 signs of random projections,
+which tell most of the other pairs apart before any vector is fetched.
 
 The directions form a random product code: the space is rotated at random and
 split in two halves, each half has its own list of random unit vectors, and
@@ -30,6 +31,7 @@ from adtrail.llm.components import smallest_reachable
 from adtrail.llm.staging import staged
 
 THRESHOLD = 0.9
+SIGNS = 128
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,12 @@ class CapCode:
     of the vectors. More directions keep the filters short for larger tables.
     """
 
-    codes: int = 2
+    codes: int = 4
     directions: int = 1024
-    recall: float = 0.999
+    recall: float = 0.995
     seed: int = 7
 
+    @functools.lru_cache(16)
     def halves(self, size: int, code: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One code's rotation and two lists of directions for vectors of a size."""
         rng = np.random.default_rng([self.seed, size, code])
@@ -102,6 +105,18 @@ def filters_of(vectors: np.ndarray, code: CapCode, threshold: float = THRESHOLD)
     return [np.concatenate(parts) for parts in zip(*(_decoded(vectors, code, n, cosine) for n in range(code.codes)))]
 
 
+def signs_of(vectors: np.ndarray, code: CapCode) -> np.ndarray:
+    """Two 64-bit numbers per vector: on which side of SIGNS random planes it lies."""
+    planes = np.random.default_rng([code.seed, vectors.shape[1], SIGNS]).standard_normal((vectors.shape[1], SIGNS))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+
+
+def most_signs_apart(threshold: float) -> int:
+    """How many signs vectors at the threshold differ in, plus five standard errors."""
+    share = np.arccos(np.clip(threshold, -1, 1)) / np.pi
+    return int(np.ceil(SIGNS * share + 5 * np.sqrt(SIGNS * share * (1 - share))))
+
+
 def _unpacked(values: pd.Series) -> np.ndarray:
     return np.array([np.frombuffer(v, np.float64) for v in values])
 
@@ -136,20 +151,24 @@ def close_pairs(classes: DataFrame, code: CapCode = CapCode(), threshold: float
             for size, part in batch.groupby(sizes):
                 for at in range(0, len(part), 500):
                     rows = part.iloc[at : at + 500]
-                    found = filters_of(_unpacked(rows["unit"]), code, threshold)
+                    units = _unpacked(rows["unit"])
+                    found, signs = filters_of(units, code, threshold), signs_of(units, code)
+                    times = [len(f) for f in found]
                     yield pd.DataFrame({
                         "size": size,
                         "cap": np.concatenate(found),
-                        "node": np.repeat(rows["node"].to_numpy(), [len(f) for f in found]),
+                        "node": np.repeat(rows["node"].to_numpy(), times),
+                        "signs": np.repeat(signs[:, 0], times),
+                        "more_signs": np.repeat(signs[:, 1], times),
                     })
 
     kind = classes.schema["node"].dataType.simpleString()
-    caps = staged(classes.mapInPandas(decoded, f"size int, cap long, node {kind}"), "vector-caps")
+    caps = staged(classes.mapInPandas(decoded, f"size int, cap long, node {kind}, signs long, more_signs long"), "vector-caps")
+    a, b = caps.alias("a"), caps.alias("b")
+    apart = F.expr("bit_count(a.signs ^ b.signs) + bit_count(a.more_signs ^ b.more_signs)")
     pairs = (
-        caps.withColumnRenamed("node", "a")
-        .join(caps.withColumnRenamed("node", "b"), ["size", "cap"])
-        .where("a < b")
-        .select("a", "b")
+        a.join(b, F.expr("a.size = b.size and a.cap = b.cap and a.node < b.node") & (apart <= most_signs_apart(threshold)))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )
     left = classes.select(F.col("node").alias("a"), F.col("unit").alias("unit_a"))

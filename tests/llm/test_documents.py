@@ -205,3 +205,15 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
     assert (model.weights == 0).mean() > 0.5
     assert language_id.fit_language_model(empty).predict("abc") == ("und", 0.0)
+
+
+def test_sketch_cuts_are_five_standard_errors_below_the_threshold():
+    rng = np.random.default_rng(1)
+    for scale, cut in ((1, near_dedup.SKETCH_MOST_APART), (near_dedup.SHARPER, near_dedup.SHARP_MOST_APART)):
+        apart = []
+        for _ in range(2000):
+            pool = rng.integers(0, 2**63, 700, dtype=np.uint64)  # 525 of 700 shared: a similarity of 0.75
+            samples = np.array([near_dedup.minhashes(part, scale * near_dedup.SAMPLES) for part in (pool[:612], pool[87:])])
+            a, b = near_dedup.odd_sketches(samples)
+            apart.append(int(np.bitwise_count(a ^ b).sum()))
+        assert np.mean(apart) + 5 * np.std(apart) <= cut
