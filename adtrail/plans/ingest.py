@@ -29,8 +29,8 @@ class Landed:
     rejects: DataFrame
 
 
-def shape_webhooks(webhook_log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return shape_webhook_payloads(webhooks.parsed_payloads(webhook_log))
+def shape_webhooks(webhook_log: DataFrame, unique: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return shape_webhook_payloads(webhooks.parsed_payloads(webhook_log, unique))
 
 
 def shape_webhook_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -53,8 +53,8 @@ def shape_history_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     return threads, msgs, bad
 
 
-def shape_orders(order_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    items, bad = orders.order_items(order_feed)
+def shape_orders(order_feed: DataFrame, unique: bool = True) -> tuple[DataFrame, DataFrame]:
+    items, bad = orders.order_items(order_feed, unique)
     return items.withColumn("arrival", arrival("seq", "item_pos")), bad
 
 

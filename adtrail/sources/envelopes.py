@@ -28,14 +28,14 @@ def parse_object(body: str | Column, schema: StructType) -> Column:
     return F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def loose_values(feed: DataFrame) -> DataFrame:
-    """seq, received_at and the body as a VARIANT `v`, one row per envelope; NULL for invalid JSON.
+def loose_values(feed: DataFrame, unique: bool = True) -> DataFrame:
+    """seq, received_at and the body as a VARIANT `v`, one row per envelope if `unique`; NULL for invalid JSON.
 
     Of a key that is repeated in an object the last value counts. Spark takes
     that rule from a session setting, which is switched on here.
     """
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return unique_envelopes(feed).select("seq", "received_at", F.try_parse_json("body").alias("v"))
+    return (unique_envelopes(feed) if unique else feed).select("seq", "received_at", F.try_parse_json("body").alias("v"))
 
 
 def is_parsed(parsed: str) -> Column:
