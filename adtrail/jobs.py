@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from adtrail.functions import phones
 from adtrail.functions.periods import Period
-from adtrail.operators import conversation_ids, identity, merges
+from adtrail.operators import conversation_ids, identity, merges, people
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
-from adtrail.plans import attribution, coverage, dashboard, inbox, ingest, pipelines, value
+from adtrail.plans import attribution, buyers, coverage, dashboard, inbox, ingest, journeys, outages, pipelines, value
 from adtrail.session import new_workspace
 from adtrail.sources import exports, history, insights, links, orders, tables, webhooks
 from adtrail.sources.tables import load_tables, read_table
@@ -171,6 +171,33 @@ def recent_conversations(spark: SparkSession, root: str, n: int = 20) -> DataFra
     return dashboard.recent_conversations(t.chat_messages, t.ad_referrals, n)
 
 
+def ad_removal_effect(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return journeys.ad_removal_effect(t.ad_referrals, t.contacts, t.shop_orders)
+
+
+def products_by_ad(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    t = load_tables(spark, root)
+    return buyers.products_by_ad(t.shop_orders, t.contacts, t.ad_referrals, Period.from_bounds(since, until))
+
+
+def buyer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_cohorts(read_table(spark, root, "shop_orders"))
+
+
+def unify_people(spark: SparkSession, root: str) -> DataFrame:
+    accepted, _ = links.identity_links(read_table(spark, root, "link_feed"))
+    return people.unify_people(read_table(spark, root, "contacts"), read_table(spark, root, "shop_orders"), accepted)
+
+
+def webhook_outages(spark: SparkSession, root: str, gap_minutes: int = 60) -> DataFrame:
+    log = read_table(spark, root, "webhook_log")
+    return outages.webhook_outages(
+        log, webhooks.webhook_events(log)[0], webhooks.extract_messages(log)[0],
+        history.thread_messages(read_table(spark, root, "history_pages")), gap_minutes,
+    )
+
+
 # Feed readers: each returns the accepted rows; rejects are available from the
 # library functions they wrap.
 

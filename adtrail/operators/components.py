@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.staging import staged
+from adtrail.staging import staged
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
