@@ -1,10 +1,12 @@
-"""Cut a job's lineage through a table in the cluster's shared folder; bound what Python steps hold."""
+"""Bound what Python steps hold, and stage their results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from adtrail.session import new_workspace
+from adtrail.staging import staged
+
+__all__ = ["bound_batches", "staged"]
 
 BATCH_BYTES = "4m"
 
@@ -16,14 +18,3 @@ def bound_batches(spark: SparkSession) -> None:
     and as its result, so Spark's default of 64 MB costs hundreds of MB a core.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-
-
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """Write `df` once below spark.checkpoint.dir and return it as read back from there.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor repeats no earlier work, and the planner knows the table's size.
-    """
-    path = new_workspace(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
