@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import phones
@@ -198,31 +198,37 @@ def webhook_outages(spark: SparkSession, root: str, gap_minutes: int = 60) -> Da
     )
 
 
-# Feed readers: each returns the accepted rows; rejects are available from the
-# library functions they wrap.
+# Feed readers: each returns the accepted rows and writes what it rejects to
+# `rejects`, by default a fresh folder below spark.checkpoint.dir.
 
-def webhook_events(spark: SparkSession, root: str) -> DataFrame:
-    return webhooks.webhook_events(read_table(spark, root, "webhook_log"))[0]
+def _accepted(parts: tuple[DataFrame, DataFrame], job: str, rejects: str | None) -> DataFrame:
+    rows, bad = parts
+    bad.write.mode("append").parquet(rejects or f"{new_workspace(rows.sparkSession, job)}/rejects.parquet")
+    return rows
 
 
-def extract_referrals(spark: SparkSession, root: str) -> DataFrame:
-    return webhooks.extract_referrals(read_table(spark, root, "webhook_log"))[0]
+def webhook_events(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(webhooks.webhook_events(read_table(spark, root, "webhook_log")), "webhook_events", rejects)
 
 
-def extract_messages(spark: SparkSession, root: str) -> DataFrame:
-    return webhooks.extract_messages(read_table(spark, root, "webhook_log"))[0]
+def extract_referrals(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(webhooks.extract_referrals(read_table(spark, root, "webhook_log")), "extract_referrals", rejects)
 
 
-def order_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_payloads(read_table(spark, root, "order_feed"))[0]
+def extract_messages(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(webhooks.extract_messages(read_table(spark, root, "webhook_log")), "extract_messages", rejects)
 
 
-def normalize_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_items(read_table(spark, root, "order_feed"))[0].drop("received_at")
+def order_payloads(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(orders.order_payloads(read_table(spark, root, "order_feed")), "order_payloads", rejects)
 
 
-def identity_links(spark: SparkSession, root: str) -> DataFrame:
-    return links.identity_links(read_table(spark, root, "link_feed"))[0]
+def normalize_orders(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(orders.order_items(read_table(spark, root, "order_feed")), "normalize_orders", rejects).drop("received_at")
+
+
+def identity_links(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(links.identity_links(read_table(spark, root, "link_feed")), "identity_links", rejects)
 
 
 def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
@@ -233,13 +239,14 @@ def detect_phones(spark: SparkSession, root: str) -> DataFrame:
     return phones.detect_phones(read_table(spark, root, "chat_messages"))
 
 
-def insight_rows(spark: SparkSession, root: str) -> DataFrame:
-    return insights.insight_rows(read_table(spark, root, "insight_pages"))[0].drop("received_at")
+def insight_rows(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(insights.insight_rows(read_table(spark, root, "insight_pages")), "insight_rows", rejects).drop("received_at")
 
 
-def normalize_insights(spark: SparkSession, root: str) -> DataFrame:
-    raw, _ = insights.insight_rows(read_table(spark, root, "insight_pages"))
-    return insights.normalize_insights(raw)[0].drop("received_at")
+def normalize_insights(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    raw, bad = insights.insight_rows(read_table(spark, root, "insight_pages"))
+    rows, bad_rows = insights.normalize_insights(raw)
+    return _accepted((rows, bad.unionByName(bad_rows)), "normalize_insights", rejects).drop("received_at")
 
 
 def extract_action_counts(spark: SparkSession, root: str, action_type: str = insights.MESSAGING_ACTION) -> DataFrame:
@@ -247,8 +254,8 @@ def extract_action_counts(spark: SparkSession, root: str, action_type: str = ins
     return insights.extract_action_counts(raw, action_type)
 
 
-def conversation_threads(spark: SparkSession, root: str) -> DataFrame:
-    return history.conversation_threads(read_table(spark, root, "history_pages"))[0]
+def conversation_threads(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    return _accepted(history.conversation_threads(read_table(spark, root, "history_pages")), "conversation_threads", rejects)
 
 
 def thread_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -279,11 +286,11 @@ def register_contacts(spark: SparkSession, root: str) -> DataFrame:
     return merges.register_contacts(read_table(spark, root, "contacts"), sightings)
 
 
-def insert_messages(spark: SparkSession, root: str) -> DataFrame:
+def insert_messages(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     _, msgs, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
     _, thread_msgs, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
     candidates = ingest.live_candidates(msgs).unionByName(ingest.history_candidates(thread_msgs))
-    return merges.insert_messages(read_table(spark, root, "chat_messages"), candidates)[0]
+    return _accepted(merges.insert_messages(read_table(spark, root, "chat_messages"), candidates), "insert_messages", rejects)
 
 
 def append_referrals(spark: SparkSession, root: str) -> DataFrame:
@@ -291,9 +298,9 @@ def append_referrals(spark: SparkSession, root: str) -> DataFrame:
     return merges.append_referrals(spark, read_table(spark, root, "ad_referrals"), ingest.new_clicks(clicks))
 
 
-def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
+def upsert_orders(spark: SparkSession, root: str, counts: Observation | None = None) -> DataFrame:
     items, _ = ingest.shape_orders(_feed(spark, root, "order_feed"))
-    return merges.upsert_orders(read_table(spark, root, "shop_orders"), items)
+    return merges.upsert_orders(read_table(spark, root, "shop_orders"), items, counts)
 
 
 def upsert_ad_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -321,9 +328,9 @@ def fill_phones_from_orders(spark: SparkSession, root: str) -> DataFrame:
     return identity.fill_phones_from_orders(read_table(spark, root, "contacts"), items)
 
 
-def backfill_phones(spark: SparkSession, root: str) -> DataFrame:
+def backfill_phones(spark: SparkSession, root: str, counts: Observation | None = None) -> DataFrame:
     t = load_tables(spark, root)
-    return identity.backfill_phones(t.contacts, t.chat_messages)[0]
+    return identity.backfill_phones(t.contacts, t.chat_messages, counts)
 
 
 def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
@@ -346,11 +353,8 @@ def pending_contacts(spark: SparkSession, root: str, as_of=None, days: int = 7)
     return conversation_ids.pending_contacts(read_table(spark, root, "chat_messages"), as_of, days)
 
 
-def repair_conversation_ids(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
-    as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    return conversation_ids.repair_conversation_ids(
-        read_table(spark, root, "chat_messages"), read_table(spark, root, "conv_lookup"), as_of, days
-    )
+def repair_conversation_ids(spark: SparkSession, root: str, as_of=None, days: int = 7, target: str | None = None) -> DataFrame:
+    return pipelines.repair_conversation_ids(spark, root, target or new_workspace(spark, "repair_conversation_ids"), as_of, days)
 
 
 def conversation_id_audit(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
@@ -398,7 +402,7 @@ def export_attribution(spark: SparkSession, root: str, since=None, until=None, f
     doc = exports.attribution_document(
         attribution.attribution_report(load_tables(spark, root), period), period.since, period.until, period.tz
     )
-    exports.write_document(doc, folder or new_workspace(spark, "export_attribution"))
+    exports.write_document(doc, folder or new_workspace(spark, "export_attribution"), "attribution")
     return doc
 
 
@@ -410,14 +414,14 @@ def export_metrics(spark: SparkSession, root: str, since=None, until=None, folde
         inbox.conversations_by_ad(t.chat_messages, t.ad_referrals, period),
         period.since, period.until, period.tz,
     )
-    exports.write_document(doc, folder or new_workspace(spark, "export_metrics"))
+    exports.write_document(doc, folder or new_workspace(spark, "export_metrics"), "metrics")
     return doc
 
 
 def export_clv(spark: SparkSession, root: str, limit: int = 500, folder: str | None = None) -> DataFrame:
     t = load_tables(spark, root)
     doc = exports.clv_document(value.top_customers(t.shop_orders, t.contacts, t.ad_referrals, limit))
-    exports.write_document(doc, folder or new_workspace(spark, "export_clv"))
+    exports.write_document(doc, folder or new_workspace(spark, "export_clv"), "clv")
     return doc
 
 

@@ -37,7 +37,11 @@ def conversation_hits(lookup: DataFrame) -> DataFrame:
 def repair_conversation_ids(messages: DataFrame, lookup: DataFrame, as_of: dt.datetime | Column | None = None,
                             days: int = 7) -> DataFrame:
     """Messages after the repair: every unfilled message of a pending psid with a hit gets the hit."""
-    hits = pending_contacts(messages, as_of, days).join(conversation_hits(lookup), "psid")
+    return fill_from_hits(messages, pending_contacts(messages, as_of, days).join(conversation_hits(lookup), "psid"))
+
+
+def fill_from_hits(messages: DataFrame, hits: DataFrame) -> DataFrame:
+    """Messages whose missing conversation id is that of their psid in `hits` (psid, hit), if any."""
     joined = messages.join(hits, "psid", "left")
     cols = [
         F.coalesce(F.col("conversation_id"), F.col("hit")).alias("conversation_id") if c == "conversation_id"

@@ -85,6 +85,13 @@ def thread_sightings(threads: DataFrame) -> DataFrame:
     )
 
 
+def link_sightings(links: DataFrame) -> DataFrame:
+    return links.select(
+        "psid", F.lit("facebook").alias("platform"), F.lit("").alias("page_id"), F.lit(None).cast("string").alias("name"),
+        F.col("received_at").alias("first_seen"), F.col("received_at").alias("created_at"), arrival("seq").alias("arrival"),
+    )
+
+
 def live_candidates(msgs: DataFrame) -> DataFrame:
     return msgs.select(
         "message_id", F.lit(None).cast("string").alias("conversation_id"), "psid", "direction", "body",

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.functions.periods import Period, as_date
-from adtrail.operators import identity, merges
+from adtrail.operators import conversation_ids, identity, merges
 from adtrail.plans import ingest
 from adtrail.plans.attribution import attribution_report
 
@@ -27,6 +27,7 @@ from adtrail.sources import history, webhooks
 from adtrail.sources.tables import load_tables, read_ad_spend, read_table, table_path, write_table
 
 FEEDS = ("webhook_log", "history_pages", "order_feed", "insight_pages", "link_feed")
+REPAIR_COUNTS = "pending long, resolved long, still_missing long"
 
 
 def _stage(spark: SparkSession, df: DataFrame, target: str, name: str) -> DataFrame:
@@ -92,8 +93,9 @@ def sync_ad_spend(spark: SparkSession, source: str, target: str, since=None, unt
 
     The stored table is first brought to its current columns. Per (ad, day)
     in the range the latest-arriving landed row wins; ads absent from the
-    pages and all other dates keep their rows. The table is written to the
-    new folder `target`, partitioned by date.
+    pages and all other dates keep their rows. Only the dates that landed rows
+    touch are read, merged and written, as partitions of the new folder
+    `target`; all others stay where they are stored.
     """
     if target.rstrip("/") == source.rstrip("/"):
         raise ValueError("target must be a new folder, not the source")
@@ -101,17 +103,49 @@ def sync_ad_spend(spark: SparkSession, source: str, target: str, since=None, unt
     rows, bad = ingest.shape_insights(read_table(spark, source, "insight_pages"))
     in_range = rows.filter(F.col("date").between(F.lit(first), F.lit(last)))
     stored = read_ad_spend(spark, source)
-    write_ad_spend(merges.upsert_ad_spend(stored, in_range), target)
+    landed = _stage(spark, in_range, target, "insight_rows")
+    touched = landed.select("date").distinct()
+    write_ad_spend(merges.upsert_ad_spend(stored.join(touched, "date", "left_semi"), landed), target)
     write_rejects(bad, target)
-    return read_ad_spend(spark, target)
+    return stored.join(touched, "date", "left_anti").select(*schemas.AD_SPEND.fieldNames()).unionByName(_read_dates(spark, target))
+
+
+def _read_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The dates of ad spend that are written under `root`, possibly none."""
+    return spark.read.schema(schemas.AD_SPEND).parquet(table_path(root, "ad_spend")).select(*schemas.AD_SPEND.fieldNames())
+
+
+def repair_conversation_ids(spark: SparkSession, source: str, target: str, as_of: dt.datetime | None = None, days: int = 7,
+                            counts: Observation | None = None) -> DataFrame:
+    """Fill missing conversation ids from the platform's lookup, write the messages and return them.
+
+    `<target>/repair_counts.parquet` gets the numbers of the audit. They are
+    taken while the two tables are written, without reading any again.
+    `counts` gets still_missing.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    messages = read_table(spark, source, "chat_messages")
+    looked, missing = Observation(), counts or Observation()
+    hits = conversation_ids.pending_contacts(messages, as_of, days).join(
+        conversation_ids.conversation_hits(read_table(spark, source, "conv_lookup")).withColumn("found", F.lit(1)), "psid", "left"
+    )
+    hits = _stage(spark, hits.observe(looked, F.count("*").alias("pending"), F.count("found").alias("resolved")), target, "conversation_hits")
+    repaired = conversation_ids.fill_from_hits(messages, hits.where("hit is not null").select("psid", "hit"))
+    write_table(repaired.observe(missing, F.count_if(F.col("conversation_id").isNull()).alias("still_missing")), target, "chat_messages")
+    numbers = looked.get | missing.get
+    spark.createDataFrame([(numbers["pending"], numbers["resolved"], numbers["still_missing"])], REPAIR_COUNTS).write.parquet(
+        table_path(target, "repair_counts")
+    )
+    return read_table(spark, target, "chat_messages")
 
 
 def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -> DataFrame:
     """Merge every landed feed into the six stored tables, write them, and report ROAS per ad.
 
     messages: live and history, first arrival wins; referrals: every click
-    appended; contacts: new senders and thread contacts, each phone as the
-    arrival-ordered identity fold gives; orders: last write wins; spend:
+    appended; contacts: new senders, thread contacts and psids of staff links,
+    as whichever arrives first creates them, with the latest link's name and
+    each phone as the arrival-ordered identity fold gives; orders: last write wins; spend:
     latest row per ad and day (after bringing the table to its current
     columns); threads: history merge. Rejects are quarantined.
     """
@@ -135,7 +169,8 @@ def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -
         ingest.click_sightings(clicks).unionByName(ingest.message_sightings(live))
         .unionByName(ingest.thread_sightings(threads))
     )
-    registered = merges.register_contacts(stored.contacts, sightings)
+    registered = merges.register_contacts(stored.contacts, sightings.unionByName(ingest.link_sightings(link_rows)))
+    registered = identity.name_by_links(registered, link_rows)
     phones = identity.resolve_identity(
         stored.contacts, sightings.select("psid", "arrival"), link_rows,
         identity.chat_phone_evidence(live), identity.order_phone_evidence(items),

@@ -7,6 +7,8 @@ reaches the writer.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,22 @@ def iso_time(col: str | Column) -> Column:
     return F.date_format(c, ISO_INSTANT)
 
 
-def write_document(doc: DataFrame, folder: str) -> None:
-    """Write the `document` column of a one-row frame as one JSON text file in the new folder `folder`."""
-    doc.select("document").coalesce(1).write.text(folder)
+def write_document(doc: DataFrame, folder: str, name: str) -> str:
+    """Write the `document` of a one-row frame as a new JSON file in `folder`; returns its path.
+
+    The file is called after `name` and the time, so that a folder can take
+    any number of exports.
+    """
+    spark = doc.sparkSession
+    at = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    path = f"{folder.rstrip('/')}/{name}-{at}.json"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(doc.first()["document"], "utf-8"))
+    finally:
+        out.close()
+    return path
 
 
 def _desc(field: str, tie: str | None = None):

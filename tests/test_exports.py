@@ -20,7 +20,7 @@ def test_attribution_document_matches_report(spark, data_dir, tmp_path):
     folder = str(tmp_path / "doc")
     doc = jobs.export_attribution(spark, root, folder=folder).first()
     parsed = json.loads(doc.document)
-    written = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{folder}/part-*"))
+    written = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{folder}/*.json"))
     assert json.loads(written) == parsed
     assert (parsed["since"], parsed["until"], parsed["tz"]) == ("2026-06-01", "2026-06-30", "Asia/Ho_Chi_Minh")
     report = jobs.attribution_report(spark, root).collect()

@@ -34,11 +34,14 @@ def test_tables_equal_single_merges(spark, merged):
         jobs.upsert_ad_spend(spark, source).select(*spend_cols)
     )
     contacts = read_table(spark, target, "contacts")
+    assert rows_of(contacts.select("psid", "phone")) == rows_of(jobs.resolve_identity(spark, source))
+    # Staff links name contacts and create those that nothing else shows; all else is as first seen.
+    linked = jobs.identity_links(spark, source)
     registered = jobs.register_contacts(spark, source)
-    assert rows_of(contacts.drop("phone")) == rows_of(registered.drop("phone"))
-    # Contacts are the registered ones; psids known only from staff links get no row here.
-    phones = jobs.resolve_identity(spark, source).join(registered.select("psid"), "psid", "left_semi")
-    assert rows_of(contacts.select("psid", "phone")) == rows_of(phones)
+    unlinked = registered.join(linked, "psid", "left_anti")
+    assert rows_of(contacts.join(linked, "psid", "left_anti").drop("phone")) == rows_of(unlinked.drop("phone"))
+    alone = jobs.apply_links(spark, source).join(registered, "psid", "left_anti")
+    assert rows_of(contacts.join(registered, "psid", "left_anti")) == rows_of(alone)
 
 
 def test_report_is_the_report_over_merged_tables(spark, merged):
