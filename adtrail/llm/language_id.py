@@ -152,17 +152,21 @@ def fit_language_model(labelled: DataFrame, most_examples: int = MOST_EXAMPLES)
     seen = frequency.toPandas().set_index("bucket")["n"].reindex(range(-1, BUCKETS), fill_value=0).to_numpy()
     idf = np.log((1 + seen[0]) / (1 + seen[1:])) + 1
 
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    # Copies count and are drawn once, so that a language of few texts in many copies is learned too.
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0)), 1.0)
     share = most_examples / len(sizes)
     part = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(min(1.0, share / n))) for lang, n in sizes.items()])
     order = F.xxhash64("text")
-    drawn = labelled.withColumn("order", order).where(F.pmod(order, F.lit(1_000_003)) < part * 1_000_003)
+    drawn = labelled.withColumn("order", order).where(F.pmod(order, F.lit(1_000_003)) < part * 1_000_003).dropDuplicates(["order"])
     sample = drawn.mapInPandas(_examples, "order long, lang string, at binary, counts binary").toPandas()
     sample = sample.drop_duplicates("order").sort_values("order")
 
     labels = sorted(sample["lang"].unique())
+    if not labels:
+        return LanguageModel([], idf, np.zeros((BUCKETS, 0)), 1.0)
     answers = np.array([labels.index(lang) for lang in sample["lang"]], np.int64)
     vectors = []
     for at, counts in zip(sample["at"], sample["counts"]):

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from adtrail.llm.columns import col, unused
 from adtrail.llm.staging import staged
 
-QUOTE_MARKS = r"^(?:[ \t]*>)+"
+# A plain character class, which takes lines of any length; a repeated group overflows the stack.
+QUOTE_MARKS = r"^[ \t>]*>"
+SPACE = " \t\n\r\f\x0b"
 
 
 def quote_levels(text: Column) -> Column:
-    """The message's passages by quote depth: element 0 has its own, element n those it quotes n deep.
+    """The message's passages by quote depth: element 0 has its own, the others those of each quoted depth in turn.
 
     A passage is a run of lines of one depth without a blank line, its lines
     parted by line feeds. White space and case are normalised.
@@ -40,9 +42,10 @@ def quote_levels(text: Column) -> Column:
     def by_depth(rows: Column) -> Column:
         def level(depth: Column) -> Column:
             own = F.array_join(F.transform(rows, lambda r: F.when(r["depth"] == depth, r["text"]).otherwise("")), "\n")
-            return F.filter(F.split(F.regexp_replace(own, r"^\n+|\n+$", ""), r"\n{2,}"), lambda passage: passage != "")
+            return F.filter(F.split(F.btrim(own, F.lit("\n")), r"\n{2,}"), lambda passage: passage != "")
 
-        return F.transform(F.sequence(F.lit(0), F.array_max(F.transform(rows, lambda r: r["depth"]))), level)
+        depths = F.array_union(F.array(F.lit(0)), F.transform(rows, lambda r: r["depth"]))
+        return F.transform(F.array_sort(depths), level)
 
     return F.transform(F.array(lines), by_depth)[0]
 
@@ -50,7 +53,7 @@ def quote_levels(text: Column) -> Column:
 def without_quotes(text: Column) -> Column:
     """The message's own lines as written, trimmed at both ends; null for null."""
     own = F.filter(F.split(text, r"\r?\n"), lambda line: ~line.rlike(QUOTE_MARKS))
-    return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
+    return F.btrim(F.array_join(own, "\n"), F.lit(SPACE))
 
 
 def latest_earlier(entries: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ def filled_slots(preferences: Sequence[tuple[int, int]], slots: int = SLOTS) ->
     """The shard number in every slot after all turns. `slots` must be prime, so that a stride meets every slot."""
     if not 0 < len(preferences) <= slots:
         raise ValueError(f"between 1 and {slots} shards are needed")
+    if any(slots % n == 0 for n in range(2, int(slots**0.5) + 1)):
+        raise ValueError(f"the number of slots must be prime, not {slots}")
     table, at, free = [-1] * slots, [first for first, _ in preferences], slots
     while free:
         for shard, (_, stride) in enumerate(preferences):
