@@ -12,16 +12,17 @@ to report any other period; one bound alone leaves the other side open.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import phones
 from adtrail.functions.periods import Period
-from adtrail.operators import conversation_ids, identity, merges, people
+from adtrail.operators import conversation_ids, erasure, identity, merges, people
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
-from adtrail.plans import attribution, buyers, coverage, dashboard, inbox, ingest, journeys, outages, pipelines, value
+from adtrail.plans import attribution, buyers, coverage, dashboard, demand_model, gaps, inbox, ingest, journeys, outages, pipelines, value
 from adtrail.session import new_workspace
 from adtrail.sources import exports, history, insights, links, orders, tables, webhooks
 from adtrail.sources.tables import load_tables, read_table
@@ -171,6 +172,15 @@ def recent_conversations(spark: SparkSession, root: str, n: int = 20) -> DataFra
     return dashboard.recent_conversations(t.chat_messages, t.ad_referrals, n)
 
 
+def learn_demand_topics(spark: SparkSession, root: str, keywords: dict[str, list[str]] | None = None) -> DataFrame:
+    return demand_model.learn_demand_topics(read_table(spark, root, "chat_messages"), keywords)
+
+
+def attribution_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return gaps.attribution_gaps(t.shop_orders, t.contacts, t.ad_referrals, t.ad_spend)
+
+
 def ad_removal_effect(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return journeys.ad_removal_effect(t.ad_referrals, t.contacts, t.shop_orders)
@@ -277,30 +287,44 @@ def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _unerased(spark: SparkSession, root: str, name: str, merged: DataFrame) -> DataFrame:
+    """The merged table `name` without contacts that were erased from the tables of `root`."""
+    erased = erasure.read_erased(spark, root)
+    if erased is None:
+        return merged
+    if name == "shop_orders":
+        return erasure.blank_orders(merged, read_table(spark, root, "contacts"), erased)
+    return erasure.forget_rows(merged, name, erased)
+
+
 def register_contacts(spark: SparkSession, root: str) -> DataFrame:
     clicks, msgs, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
     threads, _, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
     sightings = ingest.click_sightings(clicks).unionByName(ingest.message_sightings(msgs)).unionByName(
         ingest.thread_sightings(threads)
     )
-    return merges.register_contacts(read_table(spark, root, "contacts"), sightings)
+    return _unerased(spark, root, "contacts", merges.register_contacts(read_table(spark, root, "contacts"), sightings))
 
 
 def insert_messages(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     _, msgs, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
     _, thread_msgs, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
+    erased = erasure.read_erased(spark, root)
+    if erased is not None:
+        msgs = erasure.forget_events(msgs, erased)
     candidates = ingest.live_candidates(msgs).unionByName(ingest.history_candidates(thread_msgs))
-    return _accepted(merges.insert_messages(read_table(spark, root, "chat_messages"), candidates), "insert_messages", rejects)
+    merged = _accepted(merges.insert_messages(read_table(spark, root, "chat_messages"), candidates), "insert_messages", rejects)
+    return _unerased(spark, root, "chat_messages", merged)
 
 
 def append_referrals(spark: SparkSession, root: str) -> DataFrame:
     clicks, _, _ = ingest.shape_webhooks(_feed(spark, root, "webhook_log"))
-    return merges.append_referrals(spark, read_table(spark, root, "ad_referrals"), ingest.new_clicks(clicks))
+    return _unerased(spark, root, "ad_referrals", merges.append_referrals(spark, read_table(spark, root, "ad_referrals"), ingest.new_clicks(clicks)))
 
 
 def upsert_orders(spark: SparkSession, root: str, counts: Observation | None = None) -> DataFrame:
     items, _ = ingest.shape_orders(_feed(spark, root, "order_feed"))
-    return merges.upsert_orders(read_table(spark, root, "shop_orders"), items, counts)
+    return _unerased(spark, root, "shop_orders", merges.upsert_orders(read_table(spark, root, "shop_orders"), items, counts))
 
 
 def upsert_ad_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -310,12 +334,12 @@ def upsert_ad_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_threads(spark: SparkSession, root: str) -> DataFrame:
     threads, _, _ = ingest.shape_history(_feed(spark, root, "history_pages"))
-    return merges.upsert_threads(read_table(spark, root, "threads"), ingest.landed_threads(threads))
+    return _unerased(spark, root, "threads", merges.upsert_threads(read_table(spark, root, "threads"), ingest.landed_threads(threads)))
 
 
 def apply_links(spark: SparkSession, root: str) -> DataFrame:
     accepted, _ = links.identity_links(_feed(spark, root, "link_feed"))
-    return identity.apply_links(read_table(spark, root, "contacts"), accepted)
+    return _unerased(spark, root, "contacts", identity.apply_links(read_table(spark, root, "contacts"), accepted))
 
 
 def fill_phones_from_chat(spark: SparkSession, root: str) -> DataFrame:
@@ -342,10 +366,11 @@ def resolve_identity(spark: SparkSession, root: str) -> DataFrame:
         clicks.select("psid", "arrival").unionByName(msgs.select("psid", "arrival"))
         .unionByName(threads.filter(F.col("psid").isNotNull()).select("psid", "arrival"))
     )
-    return identity.resolve_identity(
+    current = identity.resolve_identity(
         read_table(spark, root, "contacts"), sightings, accepted,
         identity.chat_phone_evidence(msgs), identity.order_phone_evidence(items),
     )
+    return _unerased(spark, root, "contacts", current)
 
 
 def pending_contacts(spark: SparkSession, root: str, as_of=None, days: int = 7) -> DataFrame:
@@ -382,6 +407,12 @@ def raw_to_roas(spark: SparkSession, root: str, since=None, until=None, target:
     return pipelines.raw_to_roas(spark, root, target or new_workspace(spark, "raw_to_roas"), _period(since, until))
 
 
+def erase_contacts(spark: SparkSession, root: str, psids: Iterable[str] | DataFrame = (), target: str | None = None) -> DataFrame:
+    if not isinstance(psids, DataFrame):
+        psids = spark.createDataFrame([(p,) for p in psids], "psid string")
+    return pipelines.erase_contacts(spark, root, target or new_workspace(spark, "erase_contacts"), psids)
+
+
 def init_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables.init_tables(spark, root)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.functions.periods import Period, as_date
-from adtrail.operators import conversation_ids, identity, merges
+from adtrail.operators import conversation_ids, erasure, identity, merges
 from adtrail.plans import ingest
 from adtrail.plans.attribution import attribution_report
 
@@ -63,6 +63,13 @@ def backfill_history(spark: SparkSession, source: str, target: str) -> DataFrame
     merged_threads = merges.upsert_threads(stored.threads, ingest.landed_threads(threads))
     contacts = merges.register_contacts(stored.contacts, ingest.thread_sightings(threads))
     messages, bad_msgs = merges.insert_messages(stored.chat_messages, ingest.history_candidates(thread_msgs))
+    erased = erasure.read_erased(spark, source)
+    if erased is not None:
+        write_table(erased, target, erasure.LIST_NAME)
+        merged_threads, contacts, messages = (
+            erasure.forget_rows(rows, name, erased)
+            for rows, name in ((merged_threads, "threads"), (contacts, "contacts"), (messages, "chat_messages"))
+        )
     write_table(merged_threads, target, "threads")
     write_table(contacts, target, "contacts")
     write_table(messages, target, "chat_messages")
@@ -139,7 +146,7 @@ def repair_conversation_ids(spark: SparkSession, source: str, target: str, as_of
     return read_table(spark, target, "chat_messages")
 
 
-def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -> DataFrame:
+def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period, feeds_root: str | None = None) -> DataFrame:
     """Merge every landed feed into the six stored tables, write them, and report ROAS per ad.
 
     messages: live and history, first arrival wins; referrals: every click
@@ -147,9 +154,11 @@ def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -
     as whichever arrives first creates them, with the latest link's name and
     each phone as the arrival-ordered identity fold gives; orders: last write wins; spend:
     latest row per ad and day (after bringing the table to its current
-    columns); threads: history merge. Rejects are quarantined.
+    columns); threads: history merge. Rejects are quarantined. Contacts that
+    were erased from the source tables stay out. `feeds_root` is the folder of
+    the landed feeds if they are not in `source`.
     """
-    feeds = {name: read_table(spark, source, name) for name in FEEDS}
+    feeds = {name: read_table(spark, feeds_root or source, name) for name in FEEDS}
     payloads = _stage(spark, webhooks.parsed_payloads(feeds["webhook_log"]), target, "webhook_payloads")
     pages = _stage(spark, history.parsed_pages(feeds["history_pages"]), target, "history_pages")
     landed = ingest.read_landed(feeds, payloads, pages)
@@ -161,6 +170,9 @@ def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -
     spend_rows = _stage(spark, landed.insight_rows, target, "insight_rows")
     link_rows = _stage(spark, landed.links, target, "links")
     stored = load_tables(spark, source)
+    erased = erasure.read_erased(spark, source)
+    if erased is not None:
+        live = erasure.forget_events(live, erased)
 
     candidates = ingest.live_candidates(live).unionByName(ingest.history_candidates(thread_msgs))
     messages, bad_msgs = merges.insert_messages(stored.chat_messages, candidates)
@@ -181,6 +193,13 @@ def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -
     orders = merges.upsert_orders(stored.shop_orders, items)
     spend = merges.upsert_ad_spend(stored.ad_spend, spend_rows)
     merged_threads = merges.upsert_threads(stored.threads, ingest.landed_threads(threads))
+    if erased is not None:
+        write_table(erased, target, erasure.LIST_NAME)
+        messages = erasure.forget_rows(messages, "chat_messages", erased)
+        referrals = erasure.forget_rows(referrals, "ad_referrals", erased)
+        contacts = erasure.forget_rows(contacts, "contacts", erased)
+        orders = erasure.blank_orders(orders, contacts, erased)
+        merged_threads = erasure.forget_rows(merged_threads, "threads", erased)
 
     write_table(messages, target, "chat_messages")
     write_table(referrals, target, "ad_referrals")
@@ -192,6 +211,27 @@ def raw_to_roas(spark: SparkSession, source: str, target: str, period: Period) -
     return attribution_report(load_tables(spark, target), period)
 
 
+def erase_contacts(spark: SparkSession, source: str, target: str, psids: DataFrame) -> DataFrame:
+    """Write the tables of `source` without the contacts in `psids` (one column); returns counts per table.
+
+    A contact's clicks, threads and messages go with it, replies to it included.
+    Its orders stay, without psid and phone. `<target>/erased.parquet` lists who
+    was erased, and every job that loads feeds into `target` respects it.
+    The result has table_name, removed, blanked (rows that lost a value) and remaining.
+    """
+    stored = load_tables(spark, source)
+    write_table(erasure.list_erased(psids, stored, erasure.read_erased(spark, source)), target, erasure.LIST_NAME)
+    erased = erasure.read_erased(spark, target)
+    counts = {name: Observation() for name in (*erasure.GOES_BY, "shop_orders")}
+    for name in erasure.GOES_BY:
+        write_table(erasure.forget_rows(getattr(stored, name), name, erased, counts[name]), target, name)
+    remaining = read_table(spark, target, "contacts")
+    write_table(erasure.blank_orders(stored.shop_orders, remaining, erased, counts["shop_orders"]), target, "shop_orders")
+    write_ad_spend(stored.ad_spend, target)
+    rows = [(name, *(seen.get[k] for k in ("removed", "blanked", "remaining"))) for name, seen in counts.items()]
+    return spark.createDataFrame(rows, "table_name string, removed long, blanked long, remaining long")
+
+
 def archive_payloads(spark: SparkSession, webhook_log: DataFrame, path: str) -> DataFrame:
     """Append raw deliveries as UTF-8 JSON lines (seq, received_at ISO UTC, body), then read the archive.
 

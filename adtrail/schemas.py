@@ -97,6 +97,7 @@ FEEDS = {
 STRING_MAP = MapType(S, S)
 WEBHOOK_EVENT = StructType([
     StructField("sender", MapType(S, S)),
+    StructField("recipient", S),
     StructField("timestamp", S),
     StructField("referral", STRING_MAP),
     StructField("message", STRING_MAP),

@@ -157,6 +157,7 @@ def _messages(full: DataFrame, bad: DataFrame, keep: list[str]) -> tuple[DataFra
         msg.getItem("text").alias("body"),
         F.col("event_at").alias("sent_at"),
         "received_at", "platform", "page_id",
+        F.get_json_object("ev.recipient", "$.id").alias("recipient_id"),
     )
     no_sender = rejects(
         out.filter(F.col("psid").isNull()), FEED, "event without sender id",
@@ -168,7 +169,7 @@ def _messages(full: DataFrame, bad: DataFrame, keep: list[str]) -> tuple[DataFra
 def facts_of_events(full: DataFrame, bad: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clicks and messages with envelope time and platform from parsed events: (clicks, messages, rejects)."""
     clicks, bad_clicks = _referrals(full, bad, keep=[*REFERRAL_COLUMNS, "received_at", "platform"])
-    msgs, bad_msgs = _messages(full, bad.limit(0), keep=[*MESSAGE_COLUMNS, "received_at", "platform", "page_id"])
+    msgs, bad_msgs = _messages(full, bad.limit(0), keep=[*MESSAGE_COLUMNS, "received_at", "platform", "page_id", "recipient_id"])
     return clicks, msgs, bad_clicks.unionByName(bad_msgs)
 
 
