@@ -22,7 +22,7 @@ from adtrail.functions.periods import Period
 from adtrail.operators import conversation_ids, erasure, identity, merges, people
 from adtrail.operators import orders as order_ops
 from adtrail.operators import touches
-from adtrail.plans import attribution, buyers, coverage, dashboard, demand_model, gaps, inbox, ingest, journeys, outages, pipelines, value
+from adtrail.plans import attribution, budgets, buyers, coverage, dashboard, demand_model, gaps, inbox, ingest, journeys, outages, pipelines, response, value
 from adtrail.session import new_workspace
 from adtrail.sources import exports, history, insights, links, orders, tables, webhooks
 from adtrail.sources.tables import load_tables, read_table
@@ -195,6 +195,24 @@ def buyer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return buyers.buyer_cohorts(read_table(spark, root, "shop_orders"))
 
 
+def frequent_combos(spark: SparkSession, root: str, one_in: int = 100) -> DataFrame:
+    return buyers.frequent_combos(read_table(spark, root, "shop_orders"), one_in)
+
+
+def time_to_order(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return response.time_to_order(t.ad_referrals, t.contacts, t.shop_orders)
+
+
+def reply_times(spark: SparkSession, root: str) -> DataFrame:
+    _, live, _ = webhooks.webhook_facts(read_table(spark, root, "webhook_log"))
+    return response.reply_times(live, history.page_messages(read_table(spark, root, "history_pages")))
+
+
+def budget_advice(spark: SparkSession, root: str, since=None, until=None, target: float = 1.0) -> DataFrame:
+    return budgets.budget_advice(load_tables(spark, root), _period(since, until), target)
+
+
 def unify_people(spark: SparkSession, root: str) -> DataFrame:
     accepted, _ = links.identity_links(read_table(spark, root, "link_feed"))
     return people.unify_people(read_table(spark, root, "contacts"), read_table(spark, root, "shop_orders"), accepted)

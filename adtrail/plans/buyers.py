@@ -1,14 +1,16 @@
-"""What buyers go on to do: cohorts by first month, and the products of the customers each ad brought."""
+"""What buyers go on to do: cohorts by first month, products bought together, and products per ad."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.functions.periods import REPORT_TZ, Period, local_day
 from adtrail.functions.text import folded
 from adtrail.operators.orders import attribute_orders
+from adtrail.staging import staged
 
 
 def buyer_cohorts(orders: DataFrame, tz: str = REPORT_TZ) -> DataFrame:
@@ -46,6 +48,34 @@ def buyer_cohorts(orders: DataFrame, tz: str = REPORT_TZ) -> DataFrame:
     )
 
 
+def product_names(listed: str) -> Column:
+    """The different products of a comma list, folded and trimmed; blank ones don't count."""
+    names = F.transform(F.split(folded(listed), ","), lambda part: F.regexp_replace(part, r"(?U)^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(names, lambda name: name != ""))
+
+
+def frequent_combos(orders: DataFrame, one_in: int = 100) -> DataFrame:
+    """Every set of two or more products that at least one in `one_in` baskets holds: combo, orders, share, lift.
+
+    A basket is an order with a product. lift compares the set's share of the
+    baskets with what it would be if its products were bought independently.
+    """
+    baskets = staged(orders.select(product_names("products").alias("items")).where("size(items) > 0"), "baskets")
+    total = baskets.count()
+    if not total:
+        return baskets.sparkSession.createDataFrame([], "combo string, orders bigint, share double, lift double")
+    # The support is a fraction, so it is set a little low and the exact rule applied to the counts.
+    found = FPGrowth(minSupport=(1 - 1e-9) / one_in, numPartitions=baskets.sparkSession.sparkContext.defaultParallelism).fit(baskets)
+    sets = staged(found.freqItemsets.where(F.col("freq") * one_in >= total), "product-sets")
+    single = sets.where("size(items) = 1").select(F.col("items")[0].alias("item"), (F.col("freq") / total).alias("alone"))
+    combo = F.array_join(F.array_sort("items"), ", ").alias("combo")
+    parts = sets.where("size(items) > 1").select(combo, F.col("freq").alias("orders"), F.explode("items").alias("item"))
+    share = F.col("orders") / total
+    return parts.join(single, "item").groupBy("combo", "orders").agg(F.product("alone").alias("by_chance")).select(
+        "combo", "orders", share.alias("share"), (share / F.col("by_chance")).alias("lift")
+    )
+
+
 def products_by_ad(orders: DataFrame, contacts: DataFrame, referrals: DataFrame, period: Period | None = None) -> DataFrame:
     """Per ad (or NULL) and product: orders, buyers and order_revenue of the orders that last touch credits to the ad.
 
@@ -54,9 +84,7 @@ def products_by_ad(orders: DataFrame, contacts: DataFrame, referrals: DataFrame,
     """
     if period is not None:
         orders = orders.where(period.contains("ordered_at"))
-    names = F.explode(F.split(folded("products"), ",")).alias("part")
-    trimmed = F.regexp_replace("part", r"(?U)^\s+|\s+$", "").alias("product")
-    listed = orders.select("order_id", names).select("order_id", trimmed).where("product != ''").distinct()
+    listed = orders.select("order_id", F.explode(product_names("products")).alias("product")).distinct()
     credited = attribute_orders(orders, contacts, referrals).select("ad_id", "order_id", "credited_psid", "revenue")
     sold = credited.join(listed, "order_id")
     per_order = sold.groupBy("ad_id", "product", "order_id").agg(F.max("revenue").alias("revenue"))

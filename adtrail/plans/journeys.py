@@ -25,19 +25,27 @@ def _next_orders(people: DataFrame, orders: DataFrame) -> DataFrame:
     return line.withColumn("converted_at", upcoming).where("psid is not null and converted_at is not null").select("psid", "converted_at")
 
 
+def first_orders(starts: DataFrame, contacts: DataFrame, orders: DataFrame) -> DataFrame:
+    """(psid, converted_at): the first order of each of `starts` (psid, at) from that time on, if any.
+
+    Orders are a contact's by psid, those without a psid by phone.
+    """
+    timed = orders.where("ordered_at is not null").withColumnRenamed("ordered_at", "at")
+    phones = contacts.where("phone != '' and psid is not null").select("psid", F.col("phone").alias("key"))
+    found = _next_orders(starts.withColumn("key", F.col("psid")), timed.where("psid is not null").select(F.col("psid").alias("key"), "at"))
+    by_phone = _next_orders(starts.join(phones, "psid"), timed.where("psid is null and phone != ''").select(F.col("phone").alias("key"), "at"))
+    return found.unionByName(by_phone).groupBy("psid").agg(F.min("converted_at").alias("converted_at"))
+
+
 def journey_steps(referrals: DataFrame, contacts: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per click of a journey: psid, ad_id, is_first, next_ad (NULL after the last), converted.
 
     A journey is a contact's timed ad clicks up to its first order from the
-    first click on. Orders are the contact's by psid, those without one by phone.
+    first click on.
     """
     clicks = referrals.where("source = 'ADS' and psid is not null and ad_id is not null and referred_at is not null")
     starts = clicks.groupBy("psid").agg(F.min("referred_at").alias("at"))
-    timed = orders.where("ordered_at is not null").withColumnRenamed("ordered_at", "at")
-    phones = contacts.where("phone != '' and psid is not null").select("psid", F.col("phone").alias("key"))
-    found = _next_orders(starts.withColumn("key", F.col("psid")), timed.where("psid is not null").select(F.col("psid").alias("key"), "at"))
-    by_phone = _next_orders(starts.join(phones, "psid"), timed.where("psid is null and phone != ''").select(F.col("phone").alias("key"), "at"))
-    bought = found.union(by_phone).groupBy("psid").agg(F.min("converted_at").alias("converted_at"))
+    bought = first_orders(starts, contacts, orders)
     kept = clicks.join(bought, "psid", "left").where("converted_at is null or referred_at <= converted_at")
     in_order = Window.partitionBy("psid").orderBy("referred_at", "id")
     return kept.select(
