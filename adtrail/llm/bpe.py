@@ -5,7 +5,7 @@ A pair that never does is a certain cut: no merge crosses it, so what lies on
 its two sides can be encoded alone and the ids joined. White space is such a
 cut everywhere in vocabularies that drop it. Within words the rest of the cuts
 are read from a table of all byte pairs. Texts thus fall into short fragments
-that repeat very often, and a fragment's ids are remembered; a text of any
+that repeat very often, and a short fragment's ids are remembered; a text of any
 length costs memory only for its ids.
 
 Fits tokenizer files of the BPE kind with an end-of-word mark, whose split
@@ -33,6 +33,7 @@ from adtrail.llm.staging import bound_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 REMEMBERED_FRAGMENTS = 40_000
+LONGEST_REMEMBERED = 200
 ROWS_AT_ONCE = 256
 
 
@@ -88,19 +89,26 @@ class ForcedCutEncoder:
         ids += [token.id for token in self._last(last)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _unremembered_if_long(self, word: str) -> bytes:
+        return (self._known if len(word) <= LONGEST_REMEMBERED else self._word_ids)(word)
+
     def _chunk_ids(self, chunk: bytes) -> bytes:
         """Ids of a run without ASCII white space."""
         text, out = chunk.decode("utf-8"), []
+        word_ids = self._known if len(chunk) <= LONGEST_REMEMBERED else self._unremembered_if_long
         for part in self._special_cut.split(text) if self._special_cut and "<" in text else [text]:
             if part in self._specials:
                 out.append(struct.pack("<I", self._specials[part]))
             elif part:
                 plain = part.lower() if part.isascii() else self._normalize(part)
-                out.extend(map(self._known, self._words(plain)))
+                out.extend(map(word_ids, self._words(plain)))
         return b"".join(out)
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self._chunk, (text or "").encode("utf-8").split()))
+        chunks = (text or "").encode("utf-8").split()
+        if max(map(len, chunks), default=0) <= LONGEST_REMEMBERED:
+            return b"".join(map(self._chunk, chunks))
+        return b"".join((self._chunk if len(c) <= LONGEST_REMEMBERED else self._chunk_ids)(c) for c in chunks)
 
     def decode(self, ids: bytes | None) -> str:
         return b" ".join(map(self._names.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8")

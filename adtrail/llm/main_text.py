@@ -8,8 +8,13 @@ main text or not, so a block is judged by what surrounds it.
 
 The labeller is trained on a bounded sample of the pages themselves. Pages
 whose markup names its parts (article, nav, footer and so on) supply the
-labels. In training some of those names are hidden and made-up side blocks are
-put in, so that it also learns from words, position and other common names.
+labels; where few pages do, the part of a page that holds most of its text
+outside links counts as main. In training some of those names are hidden and
+made-up side blocks are put in, so that it also learns from words, position and
+other common names.
+
+A page's size is not limited: what is held besides its text is a few hundred
+bytes a block, however deep its tags are nested.
 """
 
 from __future__ import annotations
@@ -17,7 +22,8 @@ from __future__ import annotations
 import functools
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -32,10 +38,16 @@ from adtrail.llm.wordhash import word_hashes
 
 MOST_TRAINING_PAGES = 400
 TRAINING_BLOCKS = 60
+MARKED_SHARE = 0.1  # from which share of pages with named parts on the others are not learned from
 VECTOR, HIDDEN = 32, 24
+PIECE = 2048  # blocks of a long page judged at a time
+PAGES_AT_ONCE, CHARACTERS_AT_ONCE = 256, 4_000_000
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-UNSEEN = frozenset("script style noscript template title textarea select option svg math iframe object canvas".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    # Formulas and drawings stand in a line of text.
+    "math mi mn mo ms mtext mrow msub msup msubsup mfrac msqrt mroot semantics svg g path circle ellipse line polygon polyline rect use text tspan canvas object".split()
+)
+UNSEEN = frozenset("script style noscript template title textarea select option iframe".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN_NAMES = frozenset(["article", "main"])
 SIDE_NAMES = frozenset(
@@ -49,11 +61,53 @@ _SPACE = re.compile(r"\s+")
 _TEXT = StructType([StructField("text", StringType()), StructField("n_chars", LongType())])
 
 
-@dataclass
+_DIRECTIONS = np.random.default_rng(11).standard_normal((4096, VECTOR)) / np.sqrt(VECTOR)
+
+
+@functools.lru_cache(10_000)
+def _names_vector(names: tuple[str, ...]) -> np.ndarray:
+    return 3 * _DIRECTIONS[[zlib.crc32(name.encode()) % 4096 for name in names]].sum(0)
+
+
+@dataclass(eq=False, slots=True)
+class Place:
+    """Where in the page a block stands: the innermost tag around it, which knows the next one.
+
+    `vector` sums up the different names from here to the top, `main` and
+    `side` tell whether a main or a side part is among them.
+    """
+
+    around: Place | None
+    names: tuple[str, ...]
+    vector: np.ndarray
+    main: bool = False
+    side: bool = False
+
+    def inside(self, names: tuple[str, ...], new: tuple[str, ...]) -> Place:
+        """The place of a tag with these names, of which `new` are not on the path yet."""
+        vector = self.vector + _names_vector(new) if new else self.vector
+        return Place(self, names, vector, self.main or not MAIN_NAMES.isdisjoint(new), self.side or not SIDE_NAMES.isdisjoint(new))
+
+    def path(self) -> tuple[str, ...]:
+        parts, place = [], self
+        while place:
+            parts.append(place.names)
+            place = place.around
+        return tuple(name for names in reversed(parts) for name in names)
+
+
+TOP = Place(None, (), np.zeros(VECTOR))
+
+
+def place_of(path: tuple[str, ...]) -> Place:
+    return TOP.inside(path, tuple(sorted(set(path))))
+
+
+@dataclass(slots=True)
 class Block:
-    """A run of text between block-level tags, the names on its tag path and its characters inside links."""
+    """A run of text between block-level tags, its place and its number of characters inside links."""
 
-    path: tuple[str, ...]
+    place: Place
     text: str
     linked: int = 0
 
@@ -66,15 +120,16 @@ class _Blocks(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        self._open: list[tuple[str, Place | None]] = []  # no place for tags within a line
+        self._tags, self._names = Counter(), Counter()
+        self._place = TOP
         self._parts: list[str] = []
-        self._linked = self._hidden = self._links = 0
+        self._linked = self._hidden = 0
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self._parts)).strip()
         if text:
-            path = tuple(name for tag, names in self._open if tag not in INLINE for name in names)
-            self.found.append(Block(path, text, min(self._linked, len(text))))
+            self.found.append(Block(self._place, text, min(self._linked, len(text))))
         self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,29 +138,38 @@ class _Blocks(HTMLParser):
         if tag in EMPTY:
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self._open and self._open[-1][0] == tag:
-            self._close(len(self._open) - 1)
-        marks = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
-        self._open.append((tag, (tag, *_NAME.findall(marks))))
+            self._close_last()
+        place = None
+        if tag not in INLINE:
+            marks = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
+            names = (tag, *_NAME.findall(marks))
+            new = tuple(sorted(name for name in set(names) if not self._names[name]))
+            self._names.update(names)
+            place = self._place = self._place.inside(names, new)
+        self._open.append((tag, place))
+        self._tags[tag] += 1
         self._hidden += tag in UNSEEN
-        self._links += tag == "a"
 
-    def _close(self, at: int) -> None:
-        for tag, _ in self._open[at:]:
-            self._hidden -= tag in UNSEEN
-            self._links -= tag == "a"
-        del self._open[at:]
+    def _close_last(self) -> None:
+        tag, place = self._open.pop()
+        self._tags[tag] -= 1
+        self._hidden -= tag in UNSEEN
+        if place:
+            self._names.subtract(place.names)
+            self._place = place.around
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        at = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
-        if at is not None:
-            self._close(at)
+        if self._tags[tag]:
+            while self._open[-1][0] != tag:
+                self._close_last()
+            self._close_last()
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._parts.append(data)
-            self._linked += len(data) * bool(self._links)
+            self._linked += len(data) * (self._tags["a"] > 0)
 
 
 def text_blocks(html: str | None) -> list[Block]:
@@ -117,27 +181,24 @@ def text_blocks(html: str | None) -> list[Block]:
     return parser.found
 
 
-_DIRECTIONS = np.random.default_rng(11).standard_normal((4096, VECTOR)) / np.sqrt(VECTOR)
+def _word_sums(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of the words' directions from each start to the next; a long text goes one dimension at a time."""
+    if len(words) < 1 << 16:
+        return np.add.reduceat(_DIRECTIONS[words], starts)
+    return np.stack([np.add.reduceat(values[words], starts) for values in _DIRECTIONS.T], 1)
 
 
-@functools.lru_cache(10_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    return 3 * _DIRECTIONS[[zlib.crc32(name.encode()) % 4096 for name in sorted(set(path))]].sum(0)
-
-
-def _features(blocks: list[Block]) -> np.ndarray:
-    """(blocks, 2 * VECTOR + 4): path vector, mean word vector, length, share of links, first, last."""
+def _features(blocks: list[Block], first: bool = True, last: bool = True) -> np.ndarray:
+    """(blocks, 2 * VECTOR + 4): path vector, mean word vector, length, share of links, first, last of the page."""
     out = np.zeros((len(blocks), 2 * VECTOR + 4))
-    if not blocks:
-        return out
-    out[:, :VECTOR] = [_path_vector(b.path) for b in blocks]
+    out[:, :VECTOR] = [b.place.vector for b in blocks]
     # Blocks hold single spaces only, so their spaces count their words.
     sizes = np.array([b.text.count(" ") + 1 for b in blocks])
     words = (word_hashes("\n".join(b.text for b in blocks)) >> np.uint64(52)).astype(np.int64)
-    out[:, VECTOR : 2 * VECTOR] = np.add.reduceat(_DIRECTIONS[words], np.cumsum(sizes) - sizes) / sizes[:, None]
+    out[:, VECTOR : 2 * VECTOR] = _word_sums(words, np.cumsum(sizes) - sizes) / sizes[:, None]
     lengths = np.array([len(b.text) for b in blocks])
     out[:, -4], out[:, -3] = np.log1p(lengths) / 5, [b.linked for b in blocks] / lengths
-    out[0, -2] = out[-1, -1] = 1
+    out[0, -2], out[-1, -1] = first, last
     return out
 
 
@@ -145,20 +206,29 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _run(x: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-    """One LSTM direction over (time, pages, features); outputs and what its gradient needs."""
-    h = c = np.zeros((x.shape[1], HIDDEN))
-    outputs, tape = [], []
-    for step in x:
+def _run(x: np.ndarray, w: np.ndarray, state: tuple | None = None, tape: list | None = None) -> tuple[np.ndarray, tuple]:
+    """One LSTM direction over (time, pages, features): outputs and last state; `tape` collects what the gradient needs."""
+    h, c = state or (np.zeros((x.shape[1], HIDDEN)),) * 2
+    outputs = np.empty((*x.shape[:2], HIDDEN))
+    for n, step in enumerate(x):
         seen = np.concatenate([step, h, np.ones((len(step), 1))], 1)
         gates = seen @ w
         i, f, o = np.split(_sigmoid(gates[:, : 3 * HIDDEN]), 3, 1)
         g = np.tanh(gates[:, 3 * HIDDEN :])
         before, c = c, f * c + i * g
-        h = o * np.tanh(c)
-        outputs.append(h)
-        tape.append((seen, i, f, o, g, before, c))
-    return np.array(outputs), tape
+        h = outputs[n] = o * np.tanh(c)
+        if tape is not None:
+            tape.append((seen, i, f, o, g, before, c))
+    return outputs, (h, c)
+
+
+def _scores(pieces: Iterable[np.ndarray], w: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """What one direction adds to the score of every step of a sequence that comes in pieces."""
+    state, scores = None, []
+    for x in pieces:
+        outputs, state = _run(x, w, state)
+        scores.append(outputs @ out)
+    return np.concatenate(scores)
 
 
 def _run_back(errors: np.ndarray, tape: list, w: np.ndarray) -> np.ndarray:
@@ -206,19 +276,34 @@ class BlockLabeller:
         ahead[-1, HIDDEN : 2 * HIDDEN] = back[-1, HIDDEN : 2 * HIDDEN] = 1  # remember by default
         return cls(ahead, back, rng.standard_normal(2 * HIDDEN + 1) * 0.1)
 
+    def _odds(self, ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
+        return _sigmoid(ahead + back + self.out[-1])
+
     def odds(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """The probability of main text for every block of every page."""
+        """The probability of main text for every block of every page, given by their features."""
         x, lengths = _padded(pages)
-        both = np.concatenate([_run(x, self.ahead)[0], _reversed(_run(_reversed(x, lengths), self.back)[0], lengths)], 2)
-        odds = _sigmoid(both @ self.out[:-1] + self.out[-1])
+        back = _scores([_reversed(x, lengths)], self.back, self.out[HIDDEN:-1])
+        odds = self._odds(_scores([x], self.ahead, self.out[:HIDDEN]), _reversed(back, lengths))
         return [odds[:n, i] for i, n in enumerate(lengths)]
 
+    def odds_of_long(self, blocks: list[Block]) -> np.ndarray:
+        """The same for one page, PIECE blocks at a time."""
+        starts = range(0, len(blocks), PIECE)
+
+        def piece(at: int) -> np.ndarray:
+            return _features(blocks[at : at + PIECE], at == 0, at + PIECE >= len(blocks))[:, None]
+
+        ahead = _scores(map(piece, starts), self.ahead, self.out[:HIDDEN])
+        back = _scores((piece(at)[::-1] for at in reversed(starts)), self.back, self.out[HIDDEN:-1])
+        return self._odds(ahead, back[::-1])[:, 0]
+
     def gradients(self, pages: list[np.ndarray], labels: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Gradients of the mean cross-entropy."""
         x, lengths = _padded(pages)
         y, _ = _padded(labels)
-        ahead, tape_ahead = _run(x, self.ahead)
-        back, tape_back = _run(_reversed(x, lengths), self.back)
+        tape_ahead, tape_back = [], []
+        ahead, _ = _run(x, self.ahead, tape=tape_ahead)
+        back, _ = _run(_reversed(x, lengths), self.back, tape=tape_back)
         both = np.concatenate([ahead, _reversed(back, lengths), np.ones((*y.shape, 1))], 2)
         error = (_sigmoid(both @ self.out) - y) * (np.arange(len(x))[:, None] < lengths) / lengths.sum()
         spread = error[..., None] * self.out[:-1]
@@ -231,9 +316,20 @@ class BlockLabeller:
 
 def markup_labels(blocks: list[Block]) -> np.ndarray | None:
     """1 for blocks inside an article and no side part, else 0; None if the page names no article."""
-    if not any(MAIN_NAMES & set(b.path) for b in blocks):
+    if not any(b.place.main for b in blocks):
         return None
-    return np.array([bool(MAIN_NAMES & set(b.path)) and not SIDE_NAMES & set(b.path) for b in blocks], float)
+    return np.array([b.place.main and not b.place.side for b in blocks], float)
+
+
+def density_labels(blocks: list[Block]) -> np.ndarray:
+    """1 for blocks in the part of the page that holds most text outside links, side parts apart, else 0."""
+    usable = [b for b in blocks if not b.place.side] or blocks
+    held = Counter()
+    for b in usable:
+        held[b.place.around or TOP] += len(b.text) - b.linked
+    best = max(held, key=held.__getitem__)
+    taken = {id(b) for b in usable if best in (b.place, b.place.around, b.place.around and b.place.around.around)}
+    return np.array([id(b) in taken for b in blocks], float)
 
 
 def _varied(blocks: list[Block], labels: np.ndarray, rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
@@ -244,28 +340,42 @@ def _varied(blocks: list[Block], labels: np.ndarray, rng: np.random.Generator) -
     for _ in range(rng.integers(0, 4)):
         name = side_names[rng.integers(len(side_names))]
         at = rng.integers(0, len(pairs) + 1)
-        near = pairs[min(at, len(pairs) - 1)][0].path
+        near = pairs[min(at, len(pairs) - 1)][0].place.path()
         holder = ("div", name) if rng.random() < 0.6 else (name,)
         for k in range(rng.integers(1, 4)):
             text = " ".join(rng.choice(words, rng.integers(1, 25)))
-            pairs.insert(at + k, (Block((*near, *holder, "p")[: len(near) + 3], text, int(len(text) * (rng.random() < 0.3))), 0.0))
-    hidden = MAIN_NAMES if rng.random() < 0.2 else frozenset()
-    return [Block(tuple("div" if n in hidden else n for n in b.path), b.text, b.linked) for b, _ in pairs], np.array([y for _, y in pairs])
+            pairs.insert(at + k, (Block(place_of((*near, *holder, "p")), text, int(len(text) * (rng.random() < 0.3))), 0.0))
+    if rng.random() < 0.2:
+        pairs = [(Block(place_of(tuple("div" if n in MAIN_NAMES else n for n in b.place.path())), b.text, b.linked), y) for b, y in pairs]
+    return [b for b, _ in pairs], np.array([y for _, y in pairs])
+
+
+def _example(blocks: list[Block], labels: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of up to about TRAINING_BLOCKS neighbouring blocks of a page, varied."""
+    at = int(rng.integers(0, max(1, len(blocks) - TRAINING_BLOCKS + 1)))
+    end = at + TRAINING_BLOCKS
+    varied, y = _varied(blocks[at:end], labels[at:end], rng)
+    return _features(varied, at == 0, end >= len(blocks)), y
 
 
 def train_labeller(pages: list[list[Block]], passes: int = 10, batch: int = 16, rate: float = 0.01) -> BlockLabeller:
-    """Fit by Adam on pages whose markup labels them; other pages are passed over."""
+    """Fit by Adam on pages whose markup labels them, and on the others if few pages have such markup.
+
+    Without any text to learn from, the labeller takes every block for main text.
+    """
     model, rng = BlockLabeller.untrained(), np.random.default_rng(5)
+    pages = [blocks for blocks in pages if blocks]
     known = [(blocks, y) for blocks in pages if (y := markup_labels(blocks)) is not None]
+    if len(known) < MARKED_SHARE * len(pages):
+        known += [(blocks, density_labels(blocks)) for blocks in pages if markup_labels(blocks) is None]
+    if not known:
+        model.out[:] = 0
     parts = [model.ahead, model.back, model.out]
     mean, square, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
     for _ in range(passes):
         order = rng.permutation(len(known))
         for at in range(0, len(order), batch):
-            chosen = [_varied(*known[i], rng) for i in order[at : at + batch]]
-            starts = [rng.integers(0, max(1, len(y) - TRAINING_BLOCKS + 1)) for _, y in chosen]
-            x = [_features(b)[s : s + TRAINING_BLOCKS] for (b, _), s in zip(chosen, starts)]
-            y = [y[s : s + TRAINING_BLOCKS] for (_, y), s in zip(chosen, starts)]
+            x, y = zip(*(_example(*known[i], rng) for i in order[at : at + batch]))
             step += 1
             for k, grad in enumerate(model.gradients(x, y)):
                 mean[k] += 0.1 * (grad - mean[k])
@@ -275,23 +385,44 @@ def train_labeller(pages: list[list[Block]], passes: int = 10, batch: int = 16,
 
 
 def fit_labeller(pages: DataFrame, html_column: str = "html", most_pages: int = MOST_TRAINING_PAGES) -> BlockLabeller:
-    """Train on about `most_pages` pages, drawn by a hash of their html."""
-    html = pages.select(col(html_column).alias("html")).where("html is not null")
-    share = min(1.0, most_pages / max(1, html.count()))
-    drawn = html.where(F.pmod(F.xxhash64("html"), F.lit(1_000_003)) < share * 1_000_003).collect()
+    """Train on about `most_pages` different pages, drawn by a hash of their html; copies count once."""
+    html = pages.select(col(html_column).alias("html")).where("html is not null").withColumn("key", F.xxhash64("html"))
+    share = min(1.0, most_pages / max(1, html.select("key").distinct().count()))
+    drawn = html.where(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003).groupBy("key").agg(F.min("html").alias("html")).collect()
     return train_labeller([text_blocks(row["html"]) for row in sorted(drawn, key=lambda row: row["html"])])
 
 
-def main_texts(pages: list[str | None], model: BlockLabeller) -> Iterator[str]:
-    """The main text of each page: its main blocks in page order, one per line."""
+def _texts_of_some(pages: list[str | None], model: BlockLabeller) -> list[str]:
     blocks = [text_blocks(html) for html in pages]
     kept = [""] * len(pages)
+
+    def keep(page: int, odds: np.ndarray) -> None:
+        kept[page] = "\n".join(b.text for b, p in zip(blocks[page], odds) if p >= 0.5)
+
     order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: len(blocks[i]))
-    for at in range(0, len(order), 64):
-        some = order[at : at + 64]
+    short = [i for i in order if len(blocks[i]) <= PIECE]
+    while short:
+        # Pages of like length go together, as many as keep the padded table small.
+        size = max(1, min(64, 16 * PIECE // len(blocks[short[-1]])))
+        some, short = short[-size:], short[:-size]
         for i, odds in zip(some, model.odds([_features(blocks[i]) for i in some])):
-            kept[i] = "\n".join(b.text for b, p in zip(blocks[i], odds) if p >= 0.5)
-    yield from kept
+            keep(i, odds)
+    for i in order:
+        if len(blocks[i]) > PIECE:
+            keep(i, model.odds_of_long(blocks[i]))
+    return kept
+
+
+def main_texts(pages: list[str | None], model: BlockLabeller) -> Iterator[str]:
+    """The main text of each page: its main blocks in page order, one per line."""
+    some, size = [], 0
+    for html in pages:
+        some.append(html)
+        size += len(html or "")
+        if len(some) == PAGES_AT_ONCE or size > CHARACTERS_AT_ONCE:
+            yield from _texts_of_some(some, model)
+            some, size = [], 0
+    yield from _texts_of_some(some, model)
 
 
 def extract_main_text(pages: DataFrame, model: BlockLabeller, html_column: str = "html") -> DataFrame:
@@ -302,7 +433,7 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller, html_column: str =
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def extract(html: pd.Series) -> pd.DataFrame:
-        texts = [t for at in range(0, len(html), 256) for t in main_texts(list(html.iloc[at : at + 256]), shared.value)]
+        texts = list(main_texts(list(html), shared.value))
         return pd.DataFrame({"text": texts, "n_chars": [len(t) for t in texts]})
 
     made, keep = unused(pages, "made"), others(pages, *_TEXT.names)

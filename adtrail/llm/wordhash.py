@@ -2,11 +2,13 @@
 
 Words are the runs of bytes outside 0x20 and 0x09-0x0D. Hashes are polynomial
 (Rabin-Karp) modulo 2**64 over an odd base, read off prefix sums, so that any
-run costs two lookups and one product.
+run costs two lookups and one product. Modulo a power of two, such hashes tell
+runs of up to a few hundred values apart; longer words get a digest instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +16,7 @@ import numpy as np
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BLOCK = 1 << 20
+LONG_WORD = 256
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -71,12 +74,21 @@ def _blocks(data: np.ndarray) -> Iterator[np.ndarray]:
     yield data[at:]
 
 
+def _block_hashes(block: np.ndarray) -> np.ndarray:
+    starts, ends = word_bounds(block)
+    hashes = run_hashes(block.astype(np.uint64), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = hashlib.blake2b(block[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def word_hashes(text: str | None, lower_ascii: bool = False) -> np.ndarray:
     """One hash per word of the text, in order; none for a null text."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if lower_ascii:
         data = LOWER_ASCII[data]
-    return np.concatenate([run_hashes(block.astype(np.uint64), *word_bounds(block)) for block in _blocks(data)])
+    return np.concatenate([_block_hashes(block) for block in _blocks(data)])
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

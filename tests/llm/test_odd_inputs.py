@@ -1,11 +1,17 @@
 """Single odd inputs that must neither stop a job nor change what it finds elsewhere. All texts are made up."""
 
+import os
+import random
 import time
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from adtrail.llm import language_id, quote_threads, shard_table
+from adtrail.llm import bpe, language_id, main_text, quote_threads, shard_table
+from adtrail.llm.wordhash import word_hashes
 
 
 def test_quotes_of_any_depth_and_long_gaps(spark):
@@ -34,3 +40,58 @@ def test_labels_without_letters_teach_nothing(spark):
 def test_slots_must_be_prime():
     with pytest.raises(ValueError):
         shard_table.filled_slots([(0, 2), (1, 2)], 4)
+
+
+def test_page_memory_follows_its_size():
+    model = main_text.BlockLabeller.untrained()
+    pages = ["<p>x" * 12_000, "<div>x" * 6_000, "".join(f"<div class=a{'b' * (i % 300)}>x</i>" for i in range(3000)), *["<p>one<p>two"] * 60]
+    main_text.main_texts(pages[-1:], model)
+    tracemalloc.start()
+    start = time.monotonic()
+    assert len(list(main_text.main_texts(pages, model))) == len(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6 and time.monotonic() - start < 60
+
+
+def test_long_pages_are_judged_as_in_one_piece(monkeypatch):
+    blocks = main_text.text_blocks("".join(f"<div class={'nav' if i % 3 else 'story'}><p>{'word ' * (i % 7 + 1)}</div>" for i in range(50)))
+    model = main_text.BlockLabeller.untrained()
+    whole = model.odds([main_text._features(blocks)])[0]
+    monkeypatch.setattr(main_text, "PIECE", 7)
+    assert np.allclose(model.odds_of_long(blocks), whole)
+
+
+def test_pages_that_name_no_article(spark):
+    rnd = random.Random(2)
+    say = lambda n: " ".join(f"word{rnd.randrange(300)}" for _ in range(n))
+    texts = [[say(rnd.randrange(5, 60)) for _ in range(rnd.randrange(2, 9))] for _ in range(80)]
+    pages = [
+        f"<body><div class=top><a href=x>{say(1)}</a><a href=y>{say(1)}</a></div><div class=story>{''.join(f'<p>{t}</p>' for t in text)}</div><div class=end>{say(3)}</div>"
+        for text in texts
+    ]
+    model = main_text.fit_labeller(spark.createDataFrame([(p,) for p in pages[:60]] + [(pages[0],)] * 500, "html string"))
+    found = list(main_text.main_texts(pages[60:], model))
+    assert sum(a == "\n".join(b) for a, b in zip(found, texts[60:])) >= 18
+
+
+def test_formulas_stay_in_their_line_and_no_text_teaches_nothing(spark):
+    page = "<article><p>See <math><mi>x</mi><mo>=</mo><mn>1</mn></math> and <svg><path d=''/></svg>here.</p></article>"
+    assert [b.text for b in main_text.text_blocks(page)] == ["See x=1 and here."]
+    model = main_text.fit_labeller(spark.createDataFrame([("<br>",), (None,), ("",)], "html string"))
+    assert list(main_text.main_texts([page, None, ""], model)) == ["See x=1 and here.", "", ""]
+
+
+def test_long_words_differ():
+    # Swapping the two letters of a Thue-Morse word keeps every polynomial hash modulo a power of two.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    assert len(set(word_hashes(f"{word} {other} {word}").tolist())) == 2
+
+
+def test_long_chunks_are_encoded_but_not_remembered():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
+    coder, whole = bpe.ForcedCutEncoder(path), Tokenizer.from_file(path)
+    for text in ["ab1" * 3000, "short " + "x" * 5000 + ",y z", "é" * 700]:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert coder._chunk.cache_info().currsize <= 3 and coder._known.cache_info().currsize <= 10
