@@ -24,7 +24,8 @@ from adtrail.sources.tables import Tables
 from adtrail.staging import staged
 
 DRAWS = 4000
-ADS_AT_ONCE = 256
+# Places of the 5th and 95th percentile among the sorted draws.
+LOW, HIGH = DRAWS * 5 // 100 - 1, DRAWS * 95 // 100 - 1
 
 
 def revenue_by_contact(orders: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -44,29 +45,45 @@ def revenue_by_contact(orders: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def _drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Totals of DRAWS draws for the (ad_id, revenue, n) rows of each ad in a batch; the same rows always draw the same."""
+    """Totals of DRAWS draws per ad from (ad_id, revenue, n) rows sorted by ad; the same rows always draw the same.
+
+    Only the first and last ad may have rows in other tasks, so only theirs
+    leave as totals. For the others the range is final, as [low, high].
+    """
+    ad, total, edge = None, np.zeros(DRAWS), True
     for batch in batches:
-        ads, totals = [], []
-        for ad, rows in batch.groupby("ad_id"):
-            total = np.zeros(DRAWS)
+        whole, edges = [], []
+        for following, rows in batch.groupby("ad_id", sort=False):
+            if following != ad:
+                if ad is not None and edge:
+                    edges.append((ad, None, total))
+                elif ad is not None:
+                    whole.append((ad, np.partition(total, (LOW, HIGH))[[LOW, HIGH]], None))
+                edge = ad is None
+                ad, total = following, np.zeros(DRAWS)
             for revenue, n in zip(rows["revenue"], rows["n"]):
                 total += revenue * np.random.default_rng(zlib.crc32(f"{ad} {revenue}".encode())).poisson(n, DRAWS)
-            ads.append(ad)
-            totals.append(total)
-            if len(ads) == ADS_AT_ONCE:
-                yield pd.DataFrame({"ad_id": ads, "totals": totals})
-                ads, totals = [], []
-        yield pd.DataFrame({"ad_id": ads, "totals": totals})
+        yield pd.DataFrame(edges + whole, columns=["ad_id", "range", "totals"])
+    if ad is not None:
+        yield pd.DataFrame([(ad, None, total)], columns=["ad_id", "range", "totals"])
 
 
 def revenue_ranges(credited: DataFrame) -> DataFrame:
     """(ad_id, low, high): 5th and 95th percentile of the revenue that chance could have made of (ad_id, revenue) rows."""
     amounts = credited.where("revenue != 0").groupBy("ad_id", "revenue").agg(F.count("*").alias("n"))
-    # Ranges keep the rows of a small ad in one task and spread those of a large one.
-    parts = amounts.repartitionByRange("ad_id", "revenue").mapInPandas(_drawn, "ad_id string, totals array<double>")
-    totals = parts.select("ad_id", F.posexplode("totals").alias("draw", "part")).groupBy("ad_id", "draw").agg(F.sum("part").alias("total"))
-    at = "percentile_disc({}) within group (order by total)".format
-    return totals.groupBy("ad_id").agg(F.expr(at(0.05)).alias("low"), F.expr(at(0.95)).alias("high"))
+    # Ranges keep the rows of a small ad in one task and spread those of a large one. Their number is
+    # given, since the rows are few bytes but much work and would otherwise be put together in one task.
+    tasks = int(credited.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = amounts.repartitionByRange(tasks, "ad_id", "revenue").sortWithinPartitions("ad_id", "revenue")
+    drawn = spread.mapInPandas(_drawn, "ad_id string, range array<double>, totals array<double>")
+    by_ad = drawn.groupBy("ad_id").agg(F.max("range").alias("range"), F.collect_list("totals").alias("parts"))
+    added = F.reduce("parts", F.array_repeat(F.lit(0.0), DRAWS), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    ranges = by_ad.select("ad_id", "range", F.when(F.col("range").isNull(), F.sort_array(added)).alias("sums"))
+    return ranges.select(
+        "ad_id",
+        F.coalesce(F.col("range")[0], F.col("sums")[LOW]).alias("low"),
+        F.coalesce(F.col("range")[1], F.col("sums")[HIGH]).alias("high"),
+    )
 
 
 def budget_advice(tables: Tables, period: Period, target: float = 1.0) -> DataFrame:

@@ -8,6 +8,7 @@ import statistics
 import unicodedata
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from adtrail import jobs, schemas
@@ -128,6 +129,27 @@ def test_ranges_hold_nine_of_ten_outcomes(spark):
             assert (totals < value).mean() <= most and (totals <= value).mean() >= least
 
 
+def test_only_ads_that_reach_into_other_tasks_leave_as_totals():
+    rows = pd.DataFrame([(f"ad {i:03}", float(r), 2) for i in range(300) for r in range(1, 4)], columns=["ad_id", "revenue", "n"])
+    found = pd.concat(budgets._drawn(iter([rows[:400], rows[400:401], rows[401:]])))
+    assert sorted(found["ad_id"]) == sorted(rows["ad_id"].unique())
+    assert set(found[found["totals"].notna()]["ad_id"]) == {"ad 000", "ad 299"}
+    assert found["range"].notna().sum() == 298
+
+
+def test_ranges_are_the_same_over_any_number_of_tasks(spark):
+    rows = [("large", float(r)) for r in range(1, 2000)] + [(f"small {i}", float(r)) for i in range(40) for r in range(i % 3 + 1)]
+    credited, found = spark.createDataFrame(rows, "ad_id string, revenue double"), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for tasks in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            found.append(sorted(map(tuple, budgets.revenue_ranges(credited).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) == 27
+
+
 def test_advice_follows_the_report(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     report = {r["ad_id"]: r for r in jobs.attribution_report(spark, root).collect()}
