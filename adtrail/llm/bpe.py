@@ -14,6 +14,7 @@ pattern drops white space.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import os
@@ -32,8 +33,9 @@ from adtrail.llm.columns import others
 from adtrail.llm.staging import bound_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-REMEMBERED_FRAGMENTS = 40_000
-LONGEST_REMEMBERED = 200
+# Entries of each memory, and bytes of one entry. Ordinary words take about 100 MB a Python process, the longest twice that.
+REMEMBERED_FRAGMENTS = 160_000
+LONGEST_REMEMBERED = 64
 ROWS_AT_ONCE = 256
 
 
@@ -55,6 +57,8 @@ class ForcedCutEncoder:
         self._last = tokenizer.model.tokenize
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self._inner = models.BPE(vocab=model["vocab"], merges=merges).tokenize
+        # Latin and Cyrillic letters and signs that the normalizer only lower-cases, whatever stands beside them.
+        self._simple = frozenset(c for c in map(chr, [*range(0x21, 0x300), *range(0x400, 0x483)]) if self._normalize(c) == c.lower() and not c.isspace())
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._words = regex.compile(split).findall
         specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -64,7 +68,8 @@ class ForcedCutEncoder:
         # The letter that stands for each byte: printable ones stand for themselves, the rest from U+0100 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         other = [b for b in range(256) if b not in plain]
-        self._letters = {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(other)}
+        letters = {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(other)}
+        self._letters = "".join(letters[b] for b in range(256))
         self.joined = frozenset(
             token[i : i + 2]
             for token in (t.removesuffix(self.end) for t in model["vocab"])
@@ -72,12 +77,13 @@ class ForcedCutEncoder:
         )
         names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in specials.items()}
         self._names = [names.get(i, "").encode() for i in range(max(names) + 1)]
+        self._packed = [struct.pack("<I", i) for i in range(len(self._names))]
         self._known = functools.lru_cache(REMEMBERED_FRAGMENTS)(self._word_ids)
         self._chunk = functools.lru_cache(REMEMBERED_FRAGMENTS)(self._chunk_ids)
 
     def fragments(self, word: str) -> list[str]:
         """A word's byte-level letters, split at every pair that no token contains."""
-        letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self._letters)
+        letters = word if word.isascii() and word.isprintable() else codecs.charmap_decode(word.encode(), "strict", self._letters)[0]
         if self.joined.issuperset(map(str.__add__, letters, letters[1:])):
             return [letters]
         cuts = [i for i in range(1, len(letters)) if letters[i - 1 : i + 1] not in self.joined]
@@ -85,25 +91,29 @@ class ForcedCutEncoder:
 
     def _word_ids(self, word: str) -> bytes:
         *inner, last = self.fragments(word)
-        ids = [token.id for part in inner for token in self._inner(part)]
-        ids += [token.id for token in self._last(last)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        tokens = [token for part in inner for token in self._inner(part)] + self._last(last)
+        return b"".join([self._packed[token.id] for token in tokens])
 
     def _unremembered_if_long(self, word: str) -> bytes:
         return (self._known if len(word) <= LONGEST_REMEMBERED else self._word_ids)(word)
 
     def _chunk_ids(self, chunk: bytes) -> bytes:
         """Ids of a run without ASCII white space."""
-        text, out = chunk.decode("utf-8"), []
+        text = chunk.decode("utf-8")
         word_ids = self._known if len(chunk) <= LONGEST_REMEMBERED else self._unremembered_if_long
-        for part in self._special_cut.split(text) if self._special_cut and "<" in text else [text]:
+        if "<" not in text or not self._special_cut:
+            return b"".join(map(word_ids, self._plain_words(text)))
+        out = []
+        for part in self._special_cut.split(text):
             if part in self._specials:
-                out.append(struct.pack("<I", self._specials[part]))
+                out.append(self._packed[self._specials[part]])
             elif part:
-                plain = part.lower() if part.isascii() else self._normalize(part)
-                out.extend(map(word_ids, self._words(plain)))
+                out.extend(map(word_ids, self._plain_words(part)))
         return b"".join(out)
 
+    def _plain_words(self, text: str) -> list[str]:
+        return self._words(text.lower() if text.isascii() or self._simple.issuperset(text) else self._normalize(text))
+
     def encode(self, text: str | None) -> bytes:
         chunks = (text or "").encode("utf-8").split()
         if max(map(len, chunks), default=0) <= LONGEST_REMEMBERED:

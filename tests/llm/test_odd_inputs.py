@@ -95,3 +95,20 @@ def test_long_chunks_are_encoded_but_not_remembered():
     for text in ["ab1" * 3000, "short " + "x" * 5000 + ",y z", "é" * 700]:
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
     assert coder._chunk.cache_info().currsize <= 3 and coder._known.cache_info().currsize <= 10
+
+
+def test_a_large_set_of_words_is_encoded_once():
+    coder = bpe.ForcedCutEncoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
+    text = " ".join("".join("aeioust"[i // 7**k % 7] for k in range(6)) for i in range(60_000))
+    first = coder.encode(text)
+    misses = coder._chunk.cache_info().misses
+    assert coder.encode(text) == first and coder._chunk.cache_info().misses == misses
+
+
+def test_latin_greek_and_cyrillic_are_lowered_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
+    coder, whole = bpe.ForcedCutEncoder(path), Tokenizer.from_file(path)
+    signs = [chr(c) for c in range(0x21, 0x531)]
+    texts = ["".join(signs[i : i + 3]) for i in range(len(signs))] + [f"{c}\u0301{c}x {c}" for c in signs] + ["ÀÉ\u00a0ÏÖ\x85Ж", "ΟΔΟΣ İI"]
+    for text in texts:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
