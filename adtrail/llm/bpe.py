@@ -120,6 +120,11 @@ class ForcedCutEncoder:
             return b"".join(map(self._chunk, chunks))
         return b"".join((self._chunk if len(c) <= LONGEST_REMEMBERED else self._chunk_ids)(c) for c in chunks)
 
+    def forget(self) -> None:
+        """Free the remembered fragments; the next texts fill them anew."""
+        self._known.cache_clear()
+        self._chunk.cache_clear()
+
     def decode(self, ids: bytes | None) -> str:
         return b" ".join(map(self._names.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8")
 
@@ -134,10 +139,12 @@ def _default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _with_columns(df: DataFrame, steps: list[tuple[str, StructField, Callable]], without: str | None = None) -> DataFrame:
+def _with_columns(df: DataFrame, path: str, steps: list[tuple[str, StructField, Callable]], without: str | None = None) -> DataFrame:
     """`df` with one column per (source column, new field, function), made a few rows at a time.
 
-    Column `without` may be a source but is not returned.
+    Column `without` may be a source but is not returned. A partition's last
+    batch frees what the encoder of `path` remembers: Python processes outlive
+    their tasks, and would hold it through later steps of the job.
     """
     bound_batches(df.sparkSession)
     names = [field.name for _, field, _ in steps]
@@ -147,6 +154,7 @@ def _with_columns(df: DataFrame, steps: list[tuple[str, StructField, Callable]],
     kinds = {"binary": pa.binary(), "string": pa.string()}
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = None
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
@@ -156,6 +164,8 @@ def _with_columns(df: DataFrame, steps: list[tuple[str, StructField, Callable]],
                     columns.append(pa.array(made, kinds[field.dataType.simpleString()]))
                 columns = [columns[i] for i in kept] + columns[len(part.columns) :]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        if batch is not None:
+            encoder(path).forget()
 
     schema = StructType([df.schema.fields[i] for i in kept] + [field for _, field, _ in steps])
     return df.mapInArrow(mapped, schema)
@@ -180,15 +190,17 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text_column: st
     these names are replaced. `vocabulary` is the tokenizer file's path, which
     every executor must have; it defaults to one in $TOKENIZER_DIR.
     """
-    return _counted(_with_columns(docs, [_ids_step(vocabulary or _default_vocabulary(), text_column)]))
+    path = vocabulary or _default_vocabulary()
+    return _counted(_with_columns(docs, path, [_ids_step(path, text_column)]))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """`encoded` with decoded_text, the tokenizer's text of token_ids; empty for no tokens or null."""
-    return _with_columns(encoded, [_text_step(vocabulary or _default_vocabulary())])
+    path = vocabulary or _default_vocabulary()
+    return _with_columns(encoded, path, [_text_step(path)])
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str | None = None, text_column: str = "text") -> DataFrame:
     """Both in one pass: `docs` with token_ids, decoded_text and n_tokens in place of the text."""
     path = vocabulary or _default_vocabulary()
-    return _counted(_with_columns(docs, [_ids_step(path, text_column), _text_step(path)], without=text_column))
+    return _counted(_with_columns(docs, path, [_ids_step(path, text_column), _text_step(path)], without=text_column))

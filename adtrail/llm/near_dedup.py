@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from adtrail.llm.columns import col
-from adtrail.llm.staging import bound_batches, staged
+from adtrail.llm.staging import bound_batches, files_for, staged
 from adtrail.llm.wordhash import mixed, window_hashes, word_hashes
 from adtrail.operators.components import smallest_reachable
 
@@ -143,19 +143,20 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(own, "node").join(others, "other").where(_similar("other_text", "own_text")).select("node", "other")
 
 
-def _split_buckets(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+def _split_buckets(members: DataFrame, groups: DataFrame, texts: DataFrame, files: int) -> DataFrame:
     """Pairs that share a bucket, are in different groups and have close sketches: (node, other).
 
     In each bucket, the classes outside its smallest group meet all others; a
     bucket of one group, however large, makes no pair. A pair comes only out of
     the first bucket that both are in, and only if the smaller set is large
     enough for the threshold. The classes that meet get sharper sketches, so
-    that those which are merely alike do not pair up in numbers.
+    that those which are merely alike do not pair up in numbers. `files` bounds
+    those of the table of classes that meet.
     """
     members = members.join(groups.withColumnRenamed("component_id", "grp"), "node", "left")
     members = members.withColumn("grp", F.coalesce("grp", "node"))
     spans = members.groupBy("key").agg(F.min("grp").alias("main"), F.max("grp").alias("most")).where("main < most")
-    met = staged(members.join(spans.select("key", "main"), "key"), "near-dedup-apart")
+    met = staged(members.join(spans.select("key", "main"), "key"), "near-dedup-apart", files)
     own = texts.join(met.select(F.col("node").alias("id")).distinct(), "id", "left_semi").where(F.col("text").isNotNull())
     kind = texts.schema["id"].dataType.simpleString()
     sharp = staged(own.mapInPandas(_sharper, f"node {kind}, sketch array<long>"), "near-dedup-sharper")
@@ -188,6 +189,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     bound_batches(docs.sparkSession)
     texts = docs.select(col(id_column).alias("id"), col(text_column).alias("text"))
     sets = staged(describe_sets(texts), "near-dedup-sets")
+    files = files_for(BANDS * sets.count())
     classes = (
         sets.where("n_shingles > 0 and id is not null")
         .groupBy("n_shingles", "sum_a", "sum_b")
@@ -195,10 +197,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
     entries = classes.select("node", F.explode("bands").alias("key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("most")).where("lead < most")
-    buckets = staged(entries.join(shared.select("key", "lead"), "key"), "near-dedup-buckets")
+    buckets = staged(entries.join(shared.select("key", "lead"), "key"), "near-dedup-buckets", files)
     sketches = staged(
         classes.select("node", "sketch", "bands", "n_shingles").join(buckets.select("node").distinct(), "node", "left_semi"),
         "near-dedup-sketches",
+        files,
     )
     near_texts = staged(
         texts.join(sketches.select(F.col("node").alias("id")), "id", "left_semi"), "near-dedup-texts"
@@ -215,13 +218,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         .agg(F.min(F.struct("apart", F.col("lead").alias("other"))).alias("best"))
         .select("node", "best.other")
     )
-    links = staged(_verified(first, near_texts), "near-dedup-links")
-    groups = smallest_reachable(links)
+    groups = smallest_reachable(_verified(first, near_texts))
 
     # Then every pair of a bucket that is still apart.
     members = buckets.select("key", "node").join(sketches.drop("sketch"), "node")
-    apart = staged(_split_buckets(members, groups, near_texts), "near-dedup-pairs")
-    groups = smallest_reachable(links.union(staged(_verified(apart, near_texts), "near-dedup-links")))
+    apart = staged(_split_buckets(members, groups, near_texts, files).repartition(files), "near-dedup-pairs")
+    groups = smallest_reachable(groups.union(_verified(apart, near_texts)))
 
     named = classes.select("n_shingles", "sum_a", "sum_b", "node").join(groups, "node", "left").select(
         "n_shingles", "sum_a", "sum_b", F.coalesce("component_id", "node").alias("component_id")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from adtrail.staging import staged
+from adtrail.staging import files_for, staged
 
-__all__ = ["bound_batches", "staged"]
+__all__ = ["bound_batches", "files_for", "staged"]
 
 BATCH_BYTES = "4m"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.staging import staged
+from adtrail.staging import files_for, staged
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     link to another node are absent. Every round is a minimum per node and a
     join, so a hub with very many neighbours is reduced before the shuffle and
     its join can be split. The rounds grow with the logarithm of the longest
-    chain; each is written to the shared folder.
+    chain; each is written to the shared folder. No round has more links than
+    the one before, so their number says how many files the next one needs.
     """
     a, b = links.columns
     now = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst")).distinct()
@@ -45,4 +46,4 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
                 now.select("dst", "dst").distinct()
             )
         before = state
-        now = staged(_small_star(_large_star(now)), "components")
+        now = staged(_small_star(_large_star(now)), "components", files_for(state[0]))
